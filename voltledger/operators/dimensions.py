@@ -1,0 +1,18 @@
+"""Size-checked broadcasts of small dimension tables."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest dimension we ship to every executor; beyond it Spark picks a shuffle join.
+BROADCAST_MAX_ROWS = 100_000
+
+
+def broadcast_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """``broadcast(df)`` when it has at most ``max_rows`` rows, else ``df`` unchanged.
+
+    Counting stops after ``max_rows + 1`` rows, so the check costs at most that much.
+    """
+    n = df.limit(max_rows + 1).count()
+    return F.broadcast(df) if n <= max_rows else df
