@@ -341,3 +341,126 @@ def apply_defaults(spark: SparkSession, tables_dir: str, as_of: datetime = BILLI
                                      F.lit(None).cast("decimal(12,3)").alias("total_kwh"))
     return _defaults(rows, "invoices", as_of).select("request_id", "contract_id", "billing_period", "total_kwh",
                                                      "status", "created_at")
+
+
+# --- regulator sync --------------------------------------------------------------------
+
+from voltledger.plans import sync as _sync  # noqa: E402
+from voltledger.sources.sinks import SyncLogStore  # noqa: E402
+
+
+def parse_sync_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _sync.parse_sync_requests(_t(spark, tables_dir).sync_requests)
+
+
+def _validated(t: Tables) -> DataFrame:
+    return _sync.validate_sync_requests(_sync.parse_sync_requests(t.sync_requests), t.contracts, t.holders)
+
+
+def validate_sync_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _validated(_t(spark, tables_dir)).select("request_id", "contract_id", "http_status")
+
+
+def _payloads(t: Tables) -> DataFrame:
+    return _sync.build_sync_payloads(t.contracts, t.holders, t.tariffs)
+
+
+def build_sync_payloads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _payloads(_t(spark, tables_dir))
+
+
+def export_sync_payloads(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Writes the documents of all eligible requests as JSON lines; returns them."""
+    t = _t(spark, tables_dir)
+    run = new_run_dir(spark, "export-payloads")
+    docs = materialise(_sync.eligible_payloads(_validated(t), _payloads(t)), f"{run}/documents")
+    _sync.export_sync_payloads(docs, out_dir or f"{run}/export")
+    return docs
+
+
+def open_sync_attempts(spark: SparkSession, tables_dir: str, as_of: datetime = SYNC_AS_OF) -> DataFrame:
+    """Pending attempts for every eligible request, appended to a sync log store before delivery."""
+    t = _t(spark, tables_dir)
+    run = new_run_dir(spark, "open-attempts")
+    store = SyncLogStore(spark, f"{run}/sync_log")
+    eligible = _validated(t).filter(F.col("http_status") == _sync.ELIGIBLE)
+    pending = materialise(_sync.open_sync_attempts(eligible, store.with_base(t.sync_log), as_of), f"{run}/pending")
+    store.append(pending)
+    return pending
+
+
+def deliver_payloads(spark: SparkSession, tables_dir: str, as_of: datetime = SYNC_AS_OF) -> DataFrame:
+    """Delivers every eligible request's document (first attempt) and keeps the raw answers.
+
+    Answers come from the recorded regulator responses; pass a
+    :class:`voltledger.plans.sync.HttpTransport` to ``run_sync`` for live delivery.
+    """
+    t = _t(spark, tables_dir)
+    eligible = _validated(t).filter(F.col("http_status") == _sync.ELIGIBLE)
+    pending = _sync.open_sync_attempts(eligible, t.sync_log, as_of)
+    docs = pending.select("id", "contract_id", "request_id").join(_payloads(t), "contract_id", "left")
+    delivered = _sync.RecordedTransport(t.sync_responses).deliver(docs.withColumn("attempt", F.lit(1)))
+    return delivered.select("id", "request_id", "contract_id", "attempt", "payload", "response_status", "body",
+                            "error", "answered")
+
+
+def decode_sync_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _sync.decode_sync_responses(_t(spark, tables_dir).sync_responses)
+
+
+def classify_sync_responses(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _sync.classify_sync_responses(_t(spark, tables_dir).sync_responses)
+
+
+def current_sync_log(spark: SparkSession, tables_dir: str, status: str | None = None) -> DataFrame:
+    return _sync.current_sync_log(_t(spark, tables_dir).sync_log, status)
+
+
+def _sync_run(spark: SparkSession, tables_dir: str, as_of: datetime, store: SyncLogStore | None):
+    t = _t(spark, tables_dir)
+    run = new_run_dir(spark, "sync")
+    store = store or SyncLogStore(spark, f"{run}/sync_log")
+    out = _sync.run_sync(_validated(t), _payloads(t), _sync.RecordedTransport(t.sync_responses), store,
+                         t.sync_log, as_of, run)
+    return out, store
+
+
+def sync_contracts(spark: SparkSession, tables_dir: str, as_of: datetime = SYNC_AS_OF,
+                   store: SyncLogStore | None = None) -> DataFrame:
+    """Whole registration run; one outcome per request. Log rows go to ``store``."""
+    return _sync_run(spark, tables_dir, as_of, store)[0]
+
+
+def append_sync_log(spark: SparkSession, tables_dir: str, as_of: datetime = SYNC_AS_OF) -> DataFrame:
+    """The pending and final log rows one registration run appends."""
+    _, store = _sync_run(spark, tables_dir, as_of, None)
+    return store.read().select("id", "version", "request_id", "status", "erse_external_id", "response_status",
+                               "response_payload")
+
+
+def dedupe_sync_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return _sync.dedupe_sync_requests(_sync.parse_sync_requests(t.sync_requests), t.sync_log)
+
+
+def sync_retries_due(spark: SparkSession, tables_dir: str, as_of: datetime = SYNC_AS_OF) -> DataFrame:
+    return _sync.sync_retries_due(_t(spark, tables_dir).sync_log, as_of)
+
+
+def contract_sync_state(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _sync.contract_sync_state(_t(spark, tables_dir).sync_log)
+
+
+def contracts_pending_sync(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return _sync.contracts_pending_sync(t.contracts, t.holders, t.sync_log)
+
+
+def sync_retry_rounds(spark: SparkSession, tables_dir: str, as_of: datetime = SYNC_AS_OF,
+                      store: SyncLogStore | None = None) -> DataFrame:
+    """Delivers eligible requests in rounds, retrying outages, logging every attempt."""
+    t = _t(spark, tables_dir)
+    run = new_run_dir(spark, "sync-rounds")
+    store = store or SyncLogStore(spark, f"{run}/sync_log")
+    return _sync.run_retry_rounds(_validated(t), _payloads(t), _sync.RecordedTransport(t.sync_responses), store,
+                                  t.sync_log, as_of, run)
