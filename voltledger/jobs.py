@@ -464,3 +464,113 @@ def sync_retry_rounds(spark: SparkSession, tables_dir: str, as_of: datetime = SY
     store = store or SyncLogStore(spark, f"{run}/sync_log")
     return _sync.run_retry_rounds(_validated(t), _payloads(t), _sync.RecordedTransport(t.sync_responses), store,
                                   t.sync_log, as_of, run)
+
+
+# --- data quality and ingest -----------------------------------------------------------
+
+from voltledger.operators import checks as _checks  # noqa: E402
+from voltledger.plans import ingest as _ingest  # noqa: E402
+from voltledger.sources.schemas import BILLING_TABLES  # noqa: E402
+
+
+def _billing(t: Tables) -> dict[str, DataFrame]:
+    return {name: getattr(t, name) for name in BILLING_TABLES}
+
+
+def check_not_null(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _checks.check_not_null(_billing(_t(spark, tables_dir)))
+
+
+def check_domains(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _checks.check_domains(_billing(_t(spark, tables_dir)))
+
+
+def check_unique(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _checks.check_unique(_billing(_t(spark, tables_dir)))
+
+
+def check_foreign_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _checks.check_foreign_keys(_billing(_t(spark, tables_dir)))
+
+
+def check_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _checks.check_bounds(_billing(_t(spark, tables_dir)))
+
+
+def validate_billing_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Nightly data-quality job: writes all findings and their counts per table and rule."""
+    run = new_run_dir(spark, "validate")
+    findings = materialise(_checks.validate_tables(_billing(_t(spark, tables_dir))), f"{run}/findings")
+    _checks.finding_counts(findings).write.parquet(f"{run}/counts")
+    return findings
+
+
+def ingest_meter_readings(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Loads delivered readings into the month-partitioned store; returns the accepted rows."""
+    t = _t(spark, tables_dir)
+    run = new_run_dir(spark, "ingest-readings")
+    base = store_dir or f"{run}/store"
+    store = _ingest.ReadingStore(spark, f"{base}/meter_readings")
+    quarantine = _ingest.QuarantineStore(spark, f"{base}/quarantine")
+    return _ingest.ingest_meter_readings(t.meter_readings, t.contracts, store, quarantine, f"{run}/staging")
+
+
+# --- streams ---------------------------------------------------------------------------
+
+from voltledger.sources.readers import read_stream  # noqa: E402
+from voltledger.sources.sinks import Store  # noqa: E402
+from voltledger.streaming import streams as _streams  # noqa: E402
+
+
+def monthly_consumption_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Streams the readings into per-contract monthly totals; returns the totals once caught up."""
+    run = run_dir or new_run_dir(spark, "monthly-stream")
+    q = _streams.monthly_consumption_stream(read_stream(spark, tables_dir, "meter_readings"), f"{run}/totals",
+                                            f"{run}/checkpoint")
+    q.awaitTermination()
+    return _streams.read_monthly_totals(spark, f"{run}/totals")
+
+
+def sync_outcomes_by_hour(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
+    """Streams the sync log into finished attempts per hour and status; returns the counts."""
+    run = run_dir or new_run_dir(spark, "sync-monitor")
+    q = _streams.sync_outcomes_by_hour(read_stream(spark, tables_dir, "sync_log"), f"{run}/hourly",
+                                       f"{run}/checkpoint")
+    q.awaitTermination()
+    return _streams.read_hourly_outcomes(spark, f"{run}/hourly")
+
+
+def stream_invoice_requests(spark: SparkSession, tables_dir: str, as_of: datetime = BILLING_AS_OF,
+                            run_dir: str | None = None) -> DataFrame:
+    """Bills streamed requests under the current rules; returns one decision per pair."""
+    t = _t(spark, tables_dir)
+    run = run_dir or new_run_dir(spark, "invoice-stream")
+    store = InvoiceStore(spark, f"{run}/invoice_store")
+    results = Store(spark, f"{run}/results", "invoices", schema=_streams.RESULT_SCHEMA)
+    base = t.invoices
+
+    def price(pairs: DataFrame) -> DataFrame:
+        return _price(t, pairs, base, invoicing.STRATEGY)
+
+    q = _streams.stream_invoice_requests(read_stream(spark, tables_dir, "invoice_requests"), price, base, store,
+                                         results, as_of, f"{run}/staging", f"{run}/checkpoint")
+    q.awaitTermination()
+    return results.read().select(*invoicing.RESULT_COLUMNS)
+
+
+def stream_sync_requests(spark: SparkSession, tables_dir: str, as_of: datetime = SYNC_AS_OF,
+                         run_dir: str | None = None) -> DataFrame:
+    """Registers streamed requests; returns one outcome per request once caught up."""
+    t = _t(spark, tables_dir)
+    run = run_dir or new_run_dir(spark, "sync-stream")
+    log_store = SyncLogStore(spark, f"{run}/sync_log")
+    outcomes = Store(spark, f"{run}/outcomes", "sync_requests", schema=_streams.OUTCOME_SCHEMA)
+
+    def validate(parsed: DataFrame) -> DataFrame:
+        return _sync.validate_sync_requests(parsed, t.contracts, t.holders)
+
+    q = _streams.stream_sync_requests(read_stream(spark, tables_dir, "sync_requests"), validate, _payloads(t),
+                                      _sync.RecordedTransport(t.sync_responses), log_store, t.sync_log, outcomes,
+                                      as_of, f"{run}/staging", f"{run}/checkpoint")
+    q.awaitTermination()
+    return outcomes.read().select("request_id", "contract_id", "http_status", "outcome")

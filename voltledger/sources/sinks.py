@@ -12,6 +12,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from voltledger.functions.time import utc_instant, wall_clock
 from voltledger.operators.ids import assign_ids, max_id
@@ -50,9 +51,10 @@ def materialise(df: DataFrame, path: str) -> DataFrame:
 class Store:
     """An append-only Parquet table in a folder, optionally partitioned."""
 
-    def __init__(self, spark: SparkSession, path: str, table: str, partition_by: str | None = None):
+    def __init__(self, spark: SparkSession, path: str, table: str, partition_by: str | None = None,
+                 schema: T.StructType | None = None):
         self.spark, self.path, self.table, self.partition_by = spark, path, table, partition_by
-        self.schema = SCHEMAS[table]
+        self.schema = schema or SCHEMAS[table]
         self._ready = False
 
     def ensure(self) -> Store:
