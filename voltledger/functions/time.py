@@ -89,11 +89,20 @@ def date_in(date_col: Column, start: date, end: date) -> Column:
     return (date_col >= F.lit(start)) & (date_col < F.lit(end))
 
 
+def merged_ranges(periods: list[str]) -> list[tuple[date, date]]:
+    """Half-open date ranges covering the valid ``periods``, adjacent months merged."""
+    ranges: list[tuple[date, date]] = []
+    for start, end in sorted(b for b in map(period_bounds, set(periods)) if b):
+        if ranges and ranges[-1][1] == start:
+            ranges[-1] = (ranges[-1][0], end)
+        else:
+            ranges.append((start, end))
+    return ranges
+
+
 def dates_in_periods(date_col: Column, periods: list[str]) -> Column:
     """A date falls in one of the valid ``periods``; false when there is none."""
-    cond = F.lit(False)
-    for p in sorted(set(periods)):
-        bounds = period_bounds(p)
-        if bounds:
-            cond = cond | date_in(date_col, *bounds)
-    return cond
+    cond = None
+    for start, end in merged_ranges(periods):
+        cond = date_in(date_col, start, end) if cond is None else cond | date_in(date_col, start, end)
+    return F.lit(False) if cond is None else cond

@@ -229,13 +229,13 @@ def _price(t: Tables, requests: DataFrame, invoices: DataFrame, profile: invoici
 
 
 def _bill_and_store(spark: SparkSession, t: Tables, name: str, requests_of, profile: invoicing.Profile,
-                    as_of: datetime, store: InvoiceStore | None, **kw) -> DataFrame:
+                    as_of: datetime, store: InvoiceStore | None, run: str | None = None, **kw) -> DataFrame:
     """Prices requests against stored invoices, stores the drafts once, returns the results."""
-    run = new_run_dir(spark, name)
+    run = run or new_run_dir(spark, name)
     store = store or InvoiceStore(spark, f"{run}/invoice_store")
     invoices = store.with_base(t.invoices)
     results = materialise(_price(t, requests_of(invoices), invoices, profile, **kw), f"{run}/results")
-    _append(results, invoices, store, as_of, f"{run}/created")
+    _append(results, invoices, store, as_of)
     return results
 
 
@@ -286,7 +286,7 @@ def run_monthly_billing(spark: SparkSession, tables_dir: str, as_of: datetime =
     invoices = store.with_base(t.invoices)
     due = invoicing.contracts_due(t.contracts, invoices, period)
     results = materialise(_price(t, due, invoices, invoicing.STRATEGY, periods=[period]), f"{run}/results")
-    _append(results, invoices, store, as_of, f"{run}/created")
+    _append(results, invoices, store, as_of)
     invoicing.billing_run_summary(results).write.parquet(f"{run}/summary")
     return results.select(*invoicing.RESULT_COLUMNS)
 
@@ -300,11 +300,13 @@ def billing_backfill_periods(spark: SparkSession, tables_dir: str, first: str =
                              store: InvoiceStore | None = None) -> DataFrame:
     """Bills every active contract for each month from ``first`` to ``last`` with readings but no invoice."""
     t = _t(spark, tables_dir)
+    run = new_run_dir(spark, "backfill")
     months = periods_between(first, last)
-    monthly = usage.usage_in_periods(t.meter_readings, months)
+    # Written once: it both selects the unbilled months and prices them.
+    monthly = materialise(usage.usage_in_periods(t.meter_readings, months), f"{run}/monthly_usage")
     return _bill_and_store(
         spark, t, "backfill", lambda inv: invoicing.unbilled_months(t.contracts, inv, monthly),
-        invoicing.STRATEGY, as_of, store, usage=monthly)
+        invoicing.STRATEGY, as_of, store, run=run, usage=monthly)
 
 
 def reprice_stored_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -322,7 +324,7 @@ def append_invoices(spark: SparkSession, tables_dir: str, as_of: datetime = BILL
     store = store or InvoiceStore(spark, f"{run}/invoice_store")
     invoices = store.with_base(t.invoices)
     drafts = materialise(_price(t, t.invoice_requests, invoices, invoicing.STRATEGY), f"{run}/drafts")
-    return _append(drafts, invoices, store, as_of, f"{run}/created")
+    return _append(drafts, invoices, store, as_of)
 
 
 def assign_ids(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -157,7 +157,8 @@ def price_requests(
     if profile.add_vat:
         df = df.join(holders.select(F.col("id").alias("client_id"), "country"), "client_id", "left")
     if check_invoiced:
-        invoiced = invoices.select(*PAIR).distinct().withColumn("_invoiced", F.lit(True))
+        held = invoices if periods is None else invoices.filter(F.col("billing_period").isin(list(periods)))
+        invoiced = held.select(*PAIR).distinct().withColumn("_invoiced", F.lit(True))
         df = df.join(invoiced, PAIR, "left")
     df = df.join(usage, PAIR, "left")
     t = broadcast_small(tariffs.select(

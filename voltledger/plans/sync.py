@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from voltledger.functions.json import integer_field, is_object_or_array, parsed, string_field
+from voltledger.functions.json import integer_field, is_object_or_array, string_field, with_parsed
 from voltledger.functions.time import utc_instant
 from voltledger.operators.dimensions import broadcast_small
 from voltledger.operators.filters import ACTIVE
@@ -47,8 +47,9 @@ RESPONSE_FIELDS = [
 
 def parse_sync_requests(requests: DataFrame) -> DataFrame:
     """(request_id, requested_at, contract_id): the id only when a non-zero JSON integer."""
-    cid = integer_field(F.col("body"), "contract_id")
-    return requests.select("request_id", "requested_at", F.when(cid != 0, cid).alias("contract_id"))
+    cid = integer_field(F.col("_doc"), "contract_id")
+    return with_parsed(requests, "body", "_doc").select(
+        "request_id", "requested_at", F.when(cid != 0, cid).alias("contract_id"))
 
 
 def validate_sync_requests(parsed_requests: DataFrame, contracts: DataFrame, holders: DataFrame) -> DataFrame:
@@ -193,11 +194,14 @@ class HttpTransport:
 
 # --- answers -----------------------------------------------------------------------------
 
-def decoded_payload(status: Column, body: Column, error: Column) -> Column:
-    """The JSON stored in the log: the body if it is a JSON object or array, else a wrapper."""
+def decoded_payload(status: Column, body: Column, doc: Column, error: Column) -> Column:
+    """The JSON stored in the log: the body if it is a JSON object or array, else a wrapper.
+
+    ``doc`` is ``body`` parsed to VARIANT.
+    """
     return (
         F.when(status.isNull(), F.to_json(F.struct(error.alias("exception")), NO_NULL_DROP))
-        .when(is_object_or_array(parsed(body)), body)
+        .when(is_object_or_array(doc), body)
         .otherwise(F.to_json(F.struct(body.alias("raw_response")), NO_NULL_DROP))
     )
 
@@ -206,9 +210,10 @@ def sync_status_of(status: Column) -> Column:
     return F.when(status.isin(CREATED, CONFLICT), F.lit(SUCCESS)).otherwise(F.lit(FAILED))
 
 
-def external_id_of(status: Column, body: Column) -> Column:
-    return (F.when(status == CREATED, string_field(body, "erse_id"))
-            .when(status == CONFLICT, string_field(body, "existing_id")))
+def external_id_of(status: Column, doc: Column) -> Column:
+    """The regulator's id: 'erse_id' of a 201 answer, 'existing_id' of a 409; ``doc`` is the parsed body."""
+    return (F.when(status == CREATED, string_field(doc, "erse_id"))
+            .when(status == CONFLICT, string_field(doc, "existing_id")))
 
 
 def retryable_of(status: Column) -> Column:
@@ -217,27 +222,28 @@ def retryable_of(status: Column) -> Column:
 
 def decode_sync_responses(responses: DataFrame) -> DataFrame:
     """(request_id, attempt, response_status, payload) for every recorded answer."""
-    return responses.select("request_id", "attempt", "response_status",
-                            decoded_payload(F.col("response_status"), F.col("body"), F.col("error")).alias("payload"))
+    s, b, doc = F.col("response_status"), F.col("body"), F.col("_doc")
+    return with_parsed(responses, "body", "_doc").select(
+        "request_id", "attempt", "response_status", decoded_payload(s, b, doc, F.col("error")).alias("payload"))
 
 
 def classify_sync_responses(responses: DataFrame) -> DataFrame:
     """201 and 409 are success with the regulator's id; anything else failed. 5xx and no status retry."""
-    s, b = F.col("response_status"), F.col("body")
-    return responses.select(
-        "request_id", "attempt", sync_status_of(s).alias("sync_status"), external_id_of(s, b).alias("erse_external_id"),
+    s, doc = F.col("response_status"), F.col("_doc")
+    return with_parsed(responses, "body", "_doc").select(
+        "request_id", "attempt", sync_status_of(s).alias("sync_status"), external_id_of(s, doc).alias("erse_external_id"),
         F.coalesce(s == CONFLICT, F.lit(False)).alias("already_synced"), retryable_of(s).alias("retryable"),
     )
 
 
 def final_states(delivered: DataFrame, as_of: datetime) -> DataFrame:
     """Version-1 log rows for delivered attempts (id, contract_id, request_id, answer columns)."""
-    s, b = F.col("response_status"), F.col("body")
+    s, b, doc = F.col("response_status"), F.col("body"), F.col("_doc")
     stamp = utc_instant(as_of)
-    return delivered.select(
+    return with_parsed(delivered, "body", "_doc").select(
         "id", "contract_id", "request_id", F.lit(1).alias("version"), sync_status_of(s).alias("status"),
-        external_id_of(s, b).alias("erse_external_id"), s.alias("response_status"),
-        decoded_payload(s, b, F.col("error")).alias("response_payload"),
+        external_id_of(s, doc).alias("erse_external_id"), s.alias("response_status"),
+        decoded_payload(s, b, doc, F.col("error")).alias("response_payload"),
         stamp.alias("created_at"), stamp.alias("updated_at"),
     )
 
@@ -349,10 +355,10 @@ def run_retry_rounds(validated: DataFrame, payloads: DataFrame, transport, log_s
         append_sync_log(final_states(delivered, as_of), log_store)
         s = F.col("response_status")
         stays_open = F.col("answered") & (sync_status_of(s) == FAILED) & retryable_of(s)
-        decided = delivered.select(
+        decided = with_parsed(delivered, "body", "_doc").select(
             "request_id", F.lit(round_no).alias("attempts"),
             F.when(F.col("answered"), sync_status_of(s)).otherwise(F.lit(FAILED)).alias("sync_status"),
-            F.when(F.col("answered"), external_id_of(s, F.col("body"))).alias("erse_external_id"),
+            F.when(F.col("answered"), external_id_of(s, F.col("_doc"))).alias("erse_external_id"),
             stays_open.alias("_open"))
         closed.append(materialise(decided.filter(~F.col("_open")).drop("_open"), f"{run_dir}/closed-{round_no}"))
         still = decided.filter(F.col("_open")).select("request_id")

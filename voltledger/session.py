@@ -10,6 +10,8 @@ from datetime import datetime, timezone
 from pyspark.sql import SparkSession
 
 WORK_SUBDIR = "voltledger"
+# Work folders made for local sessions that name none, per application.
+_LOCAL_ROOTS: dict[str, str] = {}
 
 
 def local_session(app_name: str = "voltledger", cores: int = 8) -> SparkSession:
@@ -18,6 +20,7 @@ def local_session(app_name: str = "voltledger", cores: int = 8) -> SparkSession:
         SparkSession.builder.master(f"local[{cores}]")
         .appName(app_name)
         .config("spark.ui.enabled", "false")
+        .config("spark.ui.showConsoleProgress", "false")
         .config("spark.sql.session.timeZone", "UTC")
         .config("spark.sql.shuffle.partitions", str(cores))
         .config("spark.sql.adaptive.enabled", "true")
@@ -44,10 +47,12 @@ def work_root(spark: SparkSession) -> str:
     master = spark.sparkContext.master or ""
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    folder = tempfile.mkdtemp(prefix="voltledger-")
-    spark.conf.set("spark.checkpoint.dir", folder)
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
-    return folder + "/" + WORK_SUBDIR
+    app = spark.sparkContext.applicationId
+    if app not in _LOCAL_ROOTS:
+        folder = tempfile.mkdtemp(prefix="voltledger-")
+        spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
+        _LOCAL_ROOTS[app] = folder + "/" + WORK_SUBDIR
+    return _LOCAL_ROOTS[app]
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:

@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -55,22 +56,16 @@ class Store:
                  schema: T.StructType | None = None):
         self.spark, self.path, self.table, self.partition_by = spark, path, table, partition_by
         self.schema = schema or SCHEMAS[table]
-        self._ready = False
-
-    def ensure(self) -> Store:
-        """Creates the folder with its schema once, so that an empty store can be read."""
-        if self._ready:
-            return self
-        writer = self.spark.createDataFrame([], self.schema).write.mode("append")
-        if self.partition_by:
-            writer = writer.partitionBy(self.partition_by)
-        writer.parquet(self.path)
-        self._ready = True
-        return self
 
     def read(self) -> DataFrame:
-        self.ensure()
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.fieldNames())
+        """The stored rows; an empty table with the store's schema before the first append."""
+        try:
+            df = self.spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException as exc:
+            if "PATH_NOT_FOUND" not in str(exc):
+                raise
+            return self.spark.createDataFrame([], self.schema)
+        return df.select(*self.schema.fieldNames())
 
     def append(self, rows: DataFrame) -> None:
         writer = rows.select(*self.schema.fieldNames()).write.mode("append")
@@ -92,25 +87,26 @@ class InvoiceStore(Store):
         return base.select(*INVOICE_COLUMNS).unionByName(self.read())
 
 
-def append_invoices(drafts: DataFrame, invoices: DataFrame, store: InvoiceStore, as_of: datetime,
-                    staging: str) -> DataFrame:
+def append_invoices(drafts: DataFrame, invoices: DataFrame, store: InvoiceStore, as_of: datetime) -> DataFrame:
     """Stores accepted drafts at most once per contract and period; returns the created rows.
 
     ``invoices`` is every invoice already held (loaded table and store). New ids are
-    unique and above all existing ids. ``staging`` is a fresh folder for this call.
+    unique and above all existing ids, so the rows this call created are read back
+    from the store by their id range. ``drafts`` must be materialised: it is read
+    after the store has changed.
     """
     pairs = ["contract_id", "billing_period"]
+    first_new = max_id(invoices)
     new = (
         drafts.filter(F.col("status") == "draft")
         .select(*pairs, "total_kwh", "total_amount")
         .dropDuplicates(pairs)
         .join(invoices.select(*pairs).distinct(), pairs, "left_anti")
     )
-    new = assign_ids(new, max_id(invoices), ["billing_period", "contract_id"])
+    new = assign_ids(new, first_new, ["billing_period", "contract_id"])
     new = apply_defaults(new.withColumn("issued_at", F.lit(None).cast("timestamp_ntz")), "invoices", as_of)
-    created = materialise(new.select(*INVOICE_COLUMNS), staging)
-    store.append(created)
-    return created
+    store.append(new.select(*INVOICE_COLUMNS))
+    return store.read().filter(F.col("id") > first_new)
 
 
 class SyncLogStore(Store):

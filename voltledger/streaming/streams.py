@@ -136,7 +136,7 @@ def stream_invoice_requests(requests: DataFrame, price: Callable[[DataFrame], Da
         priced = price(new_pairs).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
         results.append(materialise(priced, f"{run}/results"))
         mine = results.read().filter(F.col(BATCH) == batch_id)
-        append_invoices(mine, store.with_base(base_invoices), store, as_of, f"{run}/created")
+        append_invoices(mine, store.with_base(base_invoices), store, as_of)
 
     return _start(requests.writeStream.foreachBatch(process), checkpoint, available_now)
 
