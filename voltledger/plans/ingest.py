@@ -57,8 +57,13 @@ def ingest_meter_readings(raw: DataFrame, contracts: DataFrame, store: ReadingSt
         "reading_month", month_of(F.col("reading_date")))
     store.append(materialise(new, f"{staging}/new"))
 
-    rejected = flagged.filter(F.col("reason").isNotNull())
-    fresh = rejected.join(quarantine.read().select(*READING_COLUMNS, "reason"), READING_COLUMNS + ["reason"],
-                          "left_anti")
+    rejected = flagged.filter(F.col("reason").isNotNull()).select(*READING_COLUMNS, "reason")
+    held = quarantine.read().select(*READING_COLUMNS, "reason")
+    # Quarantined rows are compared null-safely: their faults are often nulls.
+    same = None
+    for c in READING_COLUMNS + ["reason"]:
+        eq = rejected[c].eqNullSafe(held[c])
+        same = eq if same is None else same & eq
+    fresh = rejected.join(held, same, "left_anti")
     quarantine.append(materialise(fresh, f"{staging}/rejected"))
     return accepted

@@ -192,7 +192,9 @@ def estimate_annual_kwh(contracts: DataFrame, readings: DataFrame, as_of: dateti
     The readings dated in the year before ``as_of`` are summed and scaled to 365 days
     over the span they cover (from the earliest such reading to the run date), so a
     contract with a short history is extrapolated rather than under-counted. Contracts
-    without readings in that year get no estimate (null) and ``method`` 'no_history'.
+    without readings in that year get no estimate (null) and ``method`` 'no_history';
+    an estimate too large for the contract's decimal(12,3) column (mis-keyed readings)
+    is null with ``method`` 'out_of_range'.
     """
     run_date = as_of.date()
     start = run_date.replace(year=run_date.year - 1) if not (run_date.month == 2 and run_date.day == 29) \
@@ -211,6 +213,7 @@ def estimate_annual_kwh(contracts: DataFrame, readings: DataFrame, as_of: dateti
         F.col("_first").alias("history_from"),
         F.when(F.col("_kwh").isNotNull(), estimate).alias("estimated_annual_kwh"),
         F.when(F.col("_kwh").isNull(), F.lit("no_history"))
+        .when(estimate.isNull(), F.lit("out_of_range"))
         .when(days >= 365, F.lit("last_12_months"))
         .otherwise(F.lit("extrapolated")).alias("method"),
     )
