@@ -158,3 +158,14 @@ def test_http_transport_posts_each_document(spark, sync_case):
     assert got[2].response_status is None and got[2].error == "timeout after 2.0 seconds"
     recorded = RecordedTransport(spark.createDataFrame([], "request_id long, attempt int, response_status int, body string, error string"))
     assert [r.answered for r in recorded.deliver(attempts).collect()] == [False, False]
+
+
+def test_suspect_readings(spark, tmp_path):
+    folder = str(tmp_path)
+    day = dt.date(2026, 1, 1)
+    readings = [reading(i, 1, day, "10") for i in range(1, 10)] + [
+        reading(20, 1, day, "987654321"), reading(21, 1, day, "-5000"), reading(22, 1, day, "900"),
+        reading(23, 2, day, "0"), reading(24, 2, day, "50")]
+    write_tables(spark, folder, meter_readings=readings + [readings[-1]])
+    got = {r.reading_id: r.reason for r in jobs.suspect_readings(spark, folder).collect()}
+    assert got == {20: "mis_keyed", 21: "large_correction"}

@@ -171,6 +171,10 @@ def late_readings_for_invoiced_periods(spark: SparkSession, tables_dir: str) ->
     return reports.late_readings_for_invoiced_periods(t.meter_readings, t.invoices)
 
 
+def suspect_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reports.suspect_readings(_t(spark, tables_dir).meter_readings)
+
+
 def estimate_annual_kwh(spark: SparkSession, tables_dir: str, as_of: datetime = BILLING_AS_OF) -> DataFrame:
     t = _t(spark, tables_dir)
     return reports.estimate_annual_kwh(t.contracts, t.meter_readings, as_of)

@@ -217,3 +217,28 @@ def estimate_annual_kwh(contracts: DataFrame, readings: DataFrame, as_of: dateti
         .when(days >= 365, F.lit("last_12_months"))
         .otherwise(F.lit("extrapolated")).alias("method"),
     )
+
+
+def suspect_readings(readings: DataFrame, factor: int = 100, floor_kwh: str = "1000",
+                     accuracy: int = 10_000) -> DataFrame:
+    """Readings far outside their contract's usual size, for review before billing.
+
+    A contract's typical reading is the approximate median of its distinct readings'
+    absolute kWh (a bounded sketch per contract, so a contract with a very large share
+    of readings needs no sort in one task). A reading is ``mis_keyed`` when it exceeds
+    ``factor`` times that and ``floor_kwh``; ``large_correction`` when it is a negative
+    correction beyond the same bound.
+    """
+    distinct = distinct_readings(readings)
+    typical = distinct.groupBy("contract_id").agg(
+        F.percentile_approx(F.abs(F.col("kwh_consumed")), 0.5, accuracy).alias("typical_kwh"))
+    bound = F.greatest(F.col("typical_kwh") * F.lit(factor), F.lit(floor_kwh).cast("decimal(12,3)"))
+    reason = (F.when(F.col("kwh_consumed") > bound, F.lit("mis_keyed"))
+              .when(-F.col("kwh_consumed") > bound, F.lit("large_correction")))
+    return (
+        distinct.join(typical, "contract_id")
+        .withColumn("reason", reason)
+        .filter(F.col("reason").isNotNull())
+        .select(F.col("id").alias("reading_id"), "contract_id", "reading_date", "kwh_consumed",
+                F.col("typical_kwh").cast(KWH).alias("typical_kwh"), "reason")
+    )

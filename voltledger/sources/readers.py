@@ -29,11 +29,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Scan table ``name`` under ``root`` with its declared column names and types."""
     declared = SCHEMAS[name]
     path = table_path(root, name)
-    stored = spark.read.parquet(path).schema  # footer only
-    missing = [f.name for f in declared.fields if f.name not in stored.fieldNames()]
+    df = spark.read.parquet(path)  # one listing; the schema comes from a footer
+    missing = [f.name for f in declared.fields if f.name not in df.schema.fieldNames()]
     if missing:
         raise SchemaMismatch(f"{name}: missing columns {missing}")
-    df = spark.read.parquet(path)
     # A cast to the type already stored is removed by the optimizer; any other cast
     # runs under ANSI rules, so a value that cannot take the declared type fails.
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
