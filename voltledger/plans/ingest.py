@@ -3,7 +3,8 @@
 Accepted readings are stored once per id, partitioned by reading month, so period
 queries prune to the months they need. Bad rows go to a quarantine table with the
 first rule they fail. Rows already stored are skipped, so a rerun or a restart after
-a stop adds nothing twice.
+a stop adds nothing twice. The store's file list is fixed when the anti-join is
+planned, so new rows are appended straight into the store they were checked against.
 """
 
 from __future__ import annotations
@@ -55,7 +56,7 @@ def ingest_meter_readings(raw: DataFrame, contracts: DataFrame, store: ReadingSt
     accepted = flagged.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
     new = accepted.join(store.read().select("id"), "id", "left_anti").withColumn(
         "reading_month", month_of(F.col("reading_date")))
-    store.append(materialise(new, f"{staging}/new"))
+    store.append(new)
 
     rejected = flagged.filter(F.col("reason").isNotNull()).select(*READING_COLUMNS, "reason")
     held = quarantine.read().select(*READING_COLUMNS, "reason")
@@ -65,5 +66,5 @@ def ingest_meter_readings(raw: DataFrame, contracts: DataFrame, store: ReadingSt
         eq = rejected[c].eqNullSafe(held[c])
         same = eq if same is None else same & eq
     fresh = rejected.join(held, same, "left_anti")
-    quarantine.append(materialise(fresh, f"{staging}/rejected"))
+    quarantine.append(fresh)
     return accepted

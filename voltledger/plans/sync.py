@@ -305,6 +305,13 @@ def _deliver_round(attempts: DataFrame, payloads: DataFrame, transport, round_no
     return transport.deliver(docs.withColumn("attempt", F.lit(round_no).cast("int")))
 
 
+def _log_pending(eligible: DataFrame, log_store, base_log: DataFrame, as_of: datetime) -> DataFrame:
+    """Appends one pending row per eligible request and returns those rows, read back by id."""
+    first = max_id(log_store.with_base(base_log))
+    log_store.append(open_sync_attempts(eligible, log_store.with_base(base_log), as_of))
+    return log_store.read().filter((F.col("id") > first) & (F.col("version") == 0))
+
+
 def run_sync(validated: DataFrame, payloads: DataFrame, transport, log_store, base_log: DataFrame,
              as_of: datetime, run_dir: str) -> DataFrame:
     """One registration run over validated requests; returns one outcome per request.
@@ -316,13 +323,11 @@ def run_sync(validated: DataFrame, payloads: DataFrame, transport, log_store, ba
     from voltledger.sources.sinks import append_sync_log, materialise
 
     validated = materialise(validated, f"{run_dir}/validated")
-    log = log_store.with_base(base_log)
-    pending = materialise(open_sync_attempts(validated.filter(F.col("http_status") == ELIGIBLE), log, as_of),
-                          f"{run_dir}/pending")
-    append_sync_log(pending, log_store)
+    pending = _log_pending(validated.filter(F.col("http_status") == ELIGIBLE), log_store, base_log, as_of)
     delivered = materialise(_deliver_round(pending, payloads, transport, 1), f"{run_dir}/delivered")
-    final = materialise(final_states(delivered, as_of), f"{run_dir}/final")
+    final = final_states(delivered, as_of)
     append_sync_log(final, log_store)
+    final = log_store.read().filter(F.col("version") == 1).join(pending.select("id"), "id", "left_semi")
     answers = final.select(
         "request_id", F.col("status").alias("sync_status"), "erse_external_id",
         F.coalesce(F.col("response_status") == CONFLICT, F.lit(False)).alias("already_synced"))
@@ -343,13 +348,11 @@ def run_retry_rounds(validated: DataFrame, payloads: DataFrame, transport, log_s
     from voltledger.sources.sinks import append_sync_log, materialise
 
     open_now = materialise(validated.filter(F.col("http_status") == ELIGIBLE).select(
-        "request_id", "requested_at", "contract_id"), f"{run_dir}/open-1")
+        "request_id", "requested_at", "contract_id"), f"{run_dir}/eligible")
     closed = []
     round_no = 1
     while (max_rounds is None or round_no <= max_rounds) and open_now.limit(1).count() > 0:
-        log = log_store.with_base(base_log)
-        pending = materialise(open_sync_attempts(open_now, log, as_of), f"{run_dir}/pending-{round_no}")
-        append_sync_log(pending, log_store)
+        pending = _log_pending(open_now, log_store, base_log, as_of)
         delivered = materialise(_deliver_round(pending, payloads, transport, round_no),
                                 f"{run_dir}/delivered-{round_no}")
         append_sync_log(final_states(delivered, as_of), log_store)
@@ -360,9 +363,9 @@ def run_retry_rounds(validated: DataFrame, payloads: DataFrame, transport, log_s
             F.when(F.col("answered"), sync_status_of(s)).otherwise(F.lit(FAILED)).alias("sync_status"),
             F.when(F.col("answered"), external_id_of(s, F.col("_doc"))).alias("erse_external_id"),
             stays_open.alias("_open"))
-        closed.append(materialise(decided.filter(~F.col("_open")).drop("_open"), f"{run_dir}/closed-{round_no}"))
-        still = decided.filter(F.col("_open")).select("request_id")
-        open_now = materialise(open_now.join(still, "request_id", "left_semi"), f"{run_dir}/open-{round_no + 1}")
+        # Both follow from the written answers of this round, so they need no write of their own.
+        closed.append(decided.filter(~F.col("_open")).drop("_open"))
+        open_now = open_now.join(decided.filter(F.col("_open")).select("request_id"), "request_id", "left_semi")
         round_no += 1
     out = closed[0] if closed else open_now.select(
         "request_id", F.lit(0).alias("attempts"), F.lit(None).cast("string").alias("sync_status"),

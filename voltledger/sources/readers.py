@@ -80,3 +80,25 @@ def read_stream(spark: SparkSession, root: str, name: str, max_files_per_trigger
     if "://" not in local and os.path.isfile(local):
         return reader.option("pathGlobFilter", os.path.basename(local)).parquet(os.path.dirname(path) or ".")
     return reader.parquet(path)
+
+
+def read_jdbc_table(spark: SparkSession, url: str, name: str, properties: dict[str, str],
+                    partitions: int = 64, table: str | None = None) -> DataFrame:
+    """Table ``name`` from a relational database, read in ``partitions`` id ranges.
+
+    The id bounds come from one ``min``/``max`` query; each partition then reads its own
+    id range in parallel, and the declared column types are applied as for Parquet.
+    """
+    source = table or name
+    bounds = (spark.read.jdbc(url, f"(SELECT MIN(id) AS lo, MAX(id) AS hi FROM {source}) b", properties=properties)
+              .first())
+    declared = SCHEMAS[name]
+    if bounds is None or bounds["lo"] is None:
+        df = spark.read.jdbc(url, source, properties=properties)
+    else:
+        df = spark.read.jdbc(url, source, column="id", lowerBound=int(bounds["lo"]), upperBound=int(bounds["hi"]) + 1,
+                             numPartitions=partitions, properties=properties)
+    missing = [f.name for f in declared.fields if f.name not in df.columns]
+    if missing:
+        raise SchemaMismatch(f"{name}: missing columns {missing}")
+    return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
