@@ -18,18 +18,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltledger.functions.time import periods_between, previous_period
+from voltledger.operators import checks as _checks
 from voltledger.operators import filters, joins, usage
 from voltledger.operators.ids import assign_ids as _assign_ids
 from voltledger.operators.ids import max_id
-from voltledger.operators.pricing import STRATEGY_RULES, TIME_OF_USE, classify_tariffs as _classify
+from voltledger.operators.pricing import STRATEGY_RULES, TIME_OF_USE
+from voltledger.operators.pricing import classify_tariffs as _classify
 from voltledger.operators.pricing import compute_vat as _compute_vat
+from voltledger.plans import ingest as _ingest
 from voltledger.plans import invoicing, pricing, reports
+from voltledger.plans import sync as _sync
 from voltledger.session import new_run_dir
 from voltledger.sources import readers
-from voltledger.sources.readers import Tables
-from voltledger.sources.sinks import InvoiceStore, append_invoices as _append, apply_defaults as _defaults
-from voltledger.sources.sinks import materialise
+from voltledger.sources.readers import Tables, read_stream
+from voltledger.sources.schemas import BILLING_TABLES
+from voltledger.sources.sinks import InvoiceStore, Store, SyncLogStore, materialise
+from voltledger.sources.sinks import append_invoices as _append
+from voltledger.sources.sinks import apply_defaults as _defaults
 from voltledger.sources.spot import parse_spot_prices as _parse_spot
+from voltledger.streaming import streams as _streams
 
 BILLING_AS_OF = datetime(2026, 3, 15, 12, 0, 0)
 SYNC_AS_OF = datetime(2026, 3, 15, 0, 0, 0, tzinfo=timezone.utc)
@@ -351,9 +358,6 @@ def apply_defaults(spark: SparkSession, tables_dir: str, as_of: datetime = BILLI
 
 # --- regulator sync --------------------------------------------------------------------
 
-from voltledger.plans import sync as _sync  # noqa: E402
-from voltledger.sources.sinks import SyncLogStore  # noqa: E402
-
 
 def parse_sync_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return _sync.parse_sync_requests(_t(spark, tables_dir).sync_requests)
@@ -474,10 +478,6 @@ def sync_retry_rounds(spark: SparkSession, tables_dir: str, as_of: datetime = SY
 
 # --- data quality and ingest -----------------------------------------------------------
 
-from voltledger.operators import checks as _checks  # noqa: E402
-from voltledger.plans import ingest as _ingest  # noqa: E402
-from voltledger.sources.schemas import BILLING_TABLES  # noqa: E402
-
 
 def _billing(t: Tables) -> dict[str, DataFrame]:
     return {name: getattr(t, name) for name in BILLING_TABLES}
@@ -523,10 +523,6 @@ def ingest_meter_readings(spark: SparkSession, tables_dir: str, store_dir: str |
 
 # --- streams ---------------------------------------------------------------------------
 
-from voltledger.sources.readers import read_stream  # noqa: E402
-from voltledger.sources.sinks import Store  # noqa: E402
-from voltledger.streaming import streams as _streams  # noqa: E402
-
 
 def monthly_consumption_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streams the readings into per-contract monthly totals; returns the totals once caught up."""

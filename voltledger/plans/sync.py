@@ -27,7 +27,7 @@ from voltledger.functions.time import utc_instant
 from voltledger.operators.dimensions import broadcast_small
 from voltledger.operators.filters import ACTIVE
 from voltledger.operators.ids import assign_ids, max_id
-from voltledger.sources.sinks import SYNC_LOG_COLUMNS
+from voltledger.sources.sinks import SYNC_LOG_COLUMNS, append_sync_log, materialise
 
 BAD_REQUEST, NOT_FOUND, WRONG_MARKET, ELIGIBLE = 400, 404, 422, 200
 CREATED, CONFLICT = 201, 409
@@ -320,8 +320,6 @@ def run_sync(validated: DataFrame, payloads: DataFrame, transport, log_store, ba
     delivered and the raw answers written once; the final rows are written. Each
     eligible request is delivered once, as attempt 1.
     """
-    from voltledger.sources.sinks import append_sync_log, materialise
-
     validated = materialise(validated, f"{run_dir}/validated")
     pending = _log_pending(validated.filter(F.col("http_status") == ELIGIBLE), log_store, base_log, as_of)
     delivered = materialise(_deliver_round(pending, payloads, transport, 1), f"{run_dir}/delivered")
@@ -345,8 +343,6 @@ def run_retry_rounds(validated: DataFrame, payloads: DataFrame, transport, log_s
     open; no answer at all closes it as failed. Every attempt logs a pending and a
     final row. Returns (request_id, attempts, sync_status, erse_external_id).
     """
-    from voltledger.sources.sinks import append_sync_log, materialise
-
     open_now = materialise(validated.filter(F.col("http_status") == ELIGIBLE).select(
         "request_id", "requested_at", "contract_id"), f"{run_dir}/eligible")
     closed = []
