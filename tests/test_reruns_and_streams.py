@@ -129,3 +129,44 @@ def test_sync_run_logs_pending_and_final_once(spark, small):
     assert log.filter("version = 0 AND status = 'pending'").count() == eligible
     assert log.filter("version = 1").count() == eligible
     assert log.select("id").distinct().count() == eligible
+
+
+def test_sync_stream_over_several_batches_and_a_restart(spark, small, tmp_path):
+    from voltledger.plans import sync as sync_plan
+    from voltledger.sources.schemas import SCHEMAS
+    from voltledger.sources.sinks import Store
+    from voltledger.streaming import streams
+
+    requests = jobs.readers.read_table(spark, small, "sync_requests")
+    feed = tmp_path / "feed"
+    for k in range(3):
+        requests.filter(F.col("request_id") % 3 == k).coalesce(1).write.parquet(str(tmp_path / f"drop{k}"))
+    feed.mkdir()
+    run = str(tmp_path / "run")
+    t = jobs.readers.Tables(spark, small)
+    log_store = SyncLogStore(spark, f"{run}/sync_log")
+    outcomes = Store(spark, f"{run}/outcomes", "sync_requests", schema=streams.OUTCOME_SCHEMA)
+
+    def run_once():
+        stream = (spark.readStream.schema(SCHEMAS["sync_requests"]).option("maxFilesPerTrigger", "1")
+                  .parquet(str(feed)))
+        streams.stream_sync_requests(
+            stream, lambda p: sync_plan.validate_sync_requests(p, t.contracts, t.holders),
+            sync_plan.build_sync_payloads(t.contracts, t.holders, t.tariffs),
+            sync_plan.RecordedTransport(t.sync_responses), log_store, t.sync_log, outcomes, jobs.SYNC_AS_OF,
+            f"{run}/staging", f"{run}/checkpoint").awaitTermination()
+
+    for k in range(3):
+        for f in os.listdir(tmp_path / f"drop{k}"):
+            if f.endswith(".parquet"):
+                shutil.copy(tmp_path / f"drop{k}" / f, feed / f"drop{k}-{f}")
+        if k == 1:
+            run_once()  # a stop after two drops; the restart picks up the third
+    run_once()
+    rows = outcomes.read().collect()
+    assert sorted(r.request_id for r in rows) == sorted(r.request_id for r in requests.collect())
+    assert len({r.batch_id for r in rows}) == 3
+    log = log_store.read()
+    assert log.groupBy("request_id").count().filter("count <> 2").count() == 0
+    attempted = {r.request_id for r in rows if r.outcome in ("success", "failed")}
+    assert {r.request_id for r in log.select("request_id").distinct().collect()} == attempted
