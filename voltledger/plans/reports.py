@@ -156,16 +156,18 @@ def approx_monthly_consumption_quantiles(readings: DataFrame, contracts: DataFra
     )
 
 
-def approx_active_meters_per_month(readings: DataFrame, rsd: float = 0.004) -> DataFrame:
-    """Approximate distinct contracts with a kWh reading per month (HyperLogLog++).
+def approx_active_meters_per_month(readings: DataFrame, lg_config_k: int = 16) -> DataFrame:
+    """Approximate distinct contracts with a kWh reading per month (HyperLogLog sketch).
 
-    A repeated reading cannot change a distinct count, so no de-duplication shuffle
-    is needed; each task keeps one small sketch per month.
+    Each task keeps one compact binary sketch per month (2^16 buckets: about 0.4 %
+    standard error), so a month's readings are never shuffled; a repeated reading cannot
+    change a distinct count, so no de-duplication is needed either. The same sketches
+    can be stored per day and merged with ``hll_union_agg`` for any range of days.
     """
     return (
         readings.filter(F.col("reading_date").isNotNull() & F.col("kwh_consumed").isNotNull())
         .groupBy(month_of(F.col("reading_date")).alias("month"))
-        .agg(F.approx_count_distinct("contract_id", rsd).alias("contracts"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("contract_id", lg_config_k)).alias("contracts"))
     )
 
 
