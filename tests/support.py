@@ -1,4 +1,4 @@
-"""Comparison of a job's result with the DuckDB reference SQL for it."""
+"""Comparison of a job's result with the DuckDB SQL stating its result."""
 
 from __future__ import annotations
 
@@ -16,7 +16,7 @@ TABLES = ("holders", "tariffs", "contracts", "meter_readings", "invoices", "invo
 JSON_COLUMNS = {"payload", "response_payload"}
 
 
-def reference_sql(name: str) -> str:
+def result_sql(name: str) -> str:
     [path] = list(PACKAGE.rglob(f"{name}.sql"))
     return path.read_text()
 
@@ -60,8 +60,8 @@ def _key(row):
 
 
 def compare(df, tables_dir: str, name: str, ordered: bool = False) -> None:
-    """The job's rows equal the reference SQL's rows (as multisets, or in order)."""
-    cols, expected = duck_rows(tables_dir, reference_sql(name))
+    """The job's rows equal the rows of its result SQL (as multisets, or in order)."""
+    cols, expected = duck_rows(tables_dir, result_sql(name))
     assert df.columns == cols, f"{name}: columns {df.columns} != {cols}"
     got = normalised(df.columns, [tuple(r) for r in df.collect()])
     exp = normalised(cols, expected)

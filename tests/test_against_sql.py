@@ -1,4 +1,4 @@
-"""Every job whose result SQL can state exactly, compared with its reference SQL."""
+"""Every job whose result SQL can state exactly, compared with the SQL stating its result."""
 
 import pytest
 
@@ -22,5 +22,5 @@ def tables_dir(request, data_root):
 
 
 @pytest.mark.parametrize("name", NAMES)
-def test_job_matches_reference_sql(spark, tables_dir, name):
+def test_job_matches_its_result_sql(spark, tables_dir, name):
     compare(getattr(jobs, name)(spark, tables_dir), tables_dir, name, ordered=name in ORDERED)

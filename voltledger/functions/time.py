@@ -2,7 +2,7 @@
 
 Billing times are wall-clock timestamps without zone; regulator-sync times are UTC
 instants. Both are built from text so that no session or machine time zone leaks in.
-Windows are computed on the driver from the run clock and applied as plain date
+Windows are computed on the Spark driver from the run clock and applied as plain date
 ranges, which Parquet can use to skip row groups.
 """
 

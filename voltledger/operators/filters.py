@@ -1,7 +1,7 @@
 """Row filters on contracts, holders and readings.
 
 Statuses, countries and periods compare exactly: 'Active', ' ES' or '2026-2' never
-match. Date windows are turned into constant date ranges on the driver so that the
+match. Date windows are turned into constant date ranges on the Spark driver so that the
 bounds are pushed into the Parquet scan.
 """
 
