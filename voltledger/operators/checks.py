@@ -40,42 +40,46 @@ def _exploded(df: DataFrame, table: str, candidates: list) -> DataFrame:
         F.lit(table).alias("table_name"), F.col("_f.rule").alias("rule"), "row_id", F.col("_f.value").alias("value"))
 
 
-def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Nulls in required columns: rule 'not_null:<column>', value null."""
+def _not_null_rules(table: str) -> list:
+    return [F.when(F.col(c).isNull(), F.struct(F.lit(f"not_null:{c}").alias("rule"),
+                                                F.lit(None).cast("string").alias("value")))
+            for c in REQUIRED.get(table, ())]
+
+
+def _domain_rules(table: str) -> list:
+    return [F.when(~F.col(c).isin(list(allowed)), F.struct(F.lit(f"domain:{c}").alias("rule"),
+                                                          F.col(c).cast("string").alias("value")))
+            for c, allowed in DOMAINS.get(table, {}).items()]
+
+
+def _length_rules(table: str) -> list:
+    return [F.when(F.length(c) > n, F.struct(F.lit(f"length:{c}").alias("rule"), F.col(c).alias("value")))
+            for c, n in MAX_LENGTHS.get(table, {}).items()]
+
+
+def _row_checks(tables: Mapping[str, DataFrame], *rule_sets) -> DataFrame:
+    """Findings of rules that look at one row at a time: one pass over each table."""
     frames = []
-    for table, cols in REQUIRED.items():
-        if table not in tables:
-            continue
-        cands = [F.when(F.col(c).isNull(), F.struct(F.lit(f"not_null:{c}").alias("rule"),
-                                                       F.lit(None).cast("string").alias("value")))
-                 for c in cols]
-        frames.append(_exploded(tables[table], table, cands))
+    for table, df in tables.items():
+        cands = [c for rules in rule_sets for c in rules(table)]
+        if cands:
+            frames.append(_exploded(df, table, cands))
     return _union(frames, next(iter(tables.values())).sparkSession).distinct()
 
 
+def check_not_null(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """Nulls in required columns: rule 'not_null:<column>', value null."""
+    return _row_checks(tables, _not_null_rules)
+
+
 def check_domains(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Values outside their allowed list, compared exactly; null passes."""
-    frames = []
-    for table, rules in DOMAINS.items():
-        if table not in tables:
-            continue
-        cands = [F.when(~F.col(c).isin(list(allowed)), F.struct(F.lit(f"domain:{c}").alias("rule"),
-                                                                   F.col(c).cast("string").alias("value")))
-                 for c, allowed in rules.items()]
-        frames.append(_exploded(tables[table], table, cands))
-    return _union(frames, next(iter(tables.values())).sparkSession).distinct()
+    return _row_checks(tables, _domain_rules)
 
 
 def check_bounds(tables: Mapping[str, DataFrame]) -> DataFrame:
     """Strings longer than their declared maximum, in characters."""
-    frames = []
-    for table, limits in MAX_LENGTHS.items():
-        if table not in tables:
-            continue
-        cands = [F.when(F.length(c) > n, F.struct(F.lit(f"length:{c}").alias("rule"), F.col(c).alias("value")))
-                 for c, n in limits.items()]
-        frames.append(_exploded(tables[table], table, cands))
-    return _union(frames, next(iter(tables.values())).sparkSession).distinct()
+    return _row_checks(tables, _length_rules)
 
 
 def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -123,9 +127,13 @@ def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def validate_tables(tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Every not-null, domain, uniqueness, reference and length finding, without repeats."""
-    parts = [check_not_null(tables), check_domains(tables), check_unique(tables),
-             check_foreign_keys(tables), check_bounds(tables)]
+    """Every not-null, domain, uniqueness, reference and length finding, without repeats.
+
+    The row-local rules share one pass per table; keys and references need their own
+    aggregation and join.
+    """
+    parts = [_row_checks(tables, _not_null_rules, _domain_rules, _length_rules),
+             check_unique(tables), check_foreign_keys(tables)]
     return _union(parts, parts[0].sparkSession).distinct()
 
 
