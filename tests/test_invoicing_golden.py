@@ -133,3 +133,11 @@ def test_drafts_are_stored_once(spark, golden):
     assert {r.reject_reason for r in second if (r.contract_id, r.billing_period) in
             {(s.contract_id, s.billing_period) for s in stored}} == {"ALREADY_INVOICED"}
     assert store.read().count() == len(stored)
+
+
+def test_a_billing_run_returns_the_invoices_it_created(spark, golden):
+    run = jobs.generate_invoices(spark, golden, "procedure")
+    drafts = {(r.contract_id, r.billing_period): r.total_amount for r in run.results.collect() if r.status == "draft"}
+    created = run.created.collect()
+    assert {(r.contract_id, r.billing_period): r.total_amount for r in created} == drafts
+    assert all(r.issued_at is None and str(r.created_at) == "2026-03-15 12:00:00" for r in created)

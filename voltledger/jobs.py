@@ -12,6 +12,7 @@ Run one from the command line with ``python -m voltledger <job> <tables_dir>``.
 
 from __future__ import annotations
 
+from dataclasses import dataclass
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -239,36 +240,55 @@ def _price(t: Tables, requests: DataFrame, invoices: DataFrame, profile: invoici
         readings=t.meter_readings, spot_prices=_parse_spot(t.spot_quotes), profile=profile, **kw)
 
 
+@dataclass(frozen=True)
+class BillingRun:
+    """What one billing job decided and what it stored."""
+
+    results: DataFrame  # one row per distinct request: priced or rejected
+    created: DataFrame  # the invoice rows this run appended to the store
+    run_dir: str
+
+
 def _bill_and_store(spark: SparkSession, t: Tables, name: str, requests_of, profile: invoicing.Profile,
-                    as_of: datetime, store: InvoiceStore | None, run: str | None = None, **kw) -> DataFrame:
-    """Prices requests against stored invoices, stores the drafts once, returns the results."""
+                    as_of: datetime, store: InvoiceStore | None, run: str | None = None, **kw) -> BillingRun:
+    """Prices requests against stored invoices and stores the drafts once."""
     run = run or new_run_dir(spark, name)
     store = store or InvoiceStore(spark, f"{run}/invoice_store")
     invoices = store.with_base(t.invoices)
     results = materialise(_price(t, requests_of(invoices), invoices, profile, **kw), f"{run}/results")
-    _append(results, invoices, store, as_of)
-    return results
+    created = materialise(_append(results, invoices, store, as_of), f"{run}/created")
+    return BillingRun(results, created, run)
+
+
+def generate_invoices(spark: SparkSession, tables_dir: str, profile: str = "strategy",
+                      as_of: datetime = BILLING_AS_OF, store: InvoiceStore | None = None) -> BillingRun:
+    """Bills every billing request under ``profile`` ('procedure', 'legacy' or 'strategy').
+
+    Accepted drafts are appended to ``store`` (a fresh one by default) with new ids,
+    null ``issued_at`` and ``created_at`` = ``as_of``, at most one per contract and
+    period. Returns the per-request results and the created invoice rows.
+    """
+    t = _t(spark, tables_dir)
+    return _bill_and_store(spark, t, f"invoices-{profile}", lambda inv: t.invoice_requests,
+                           invoicing.PROFILES[profile], as_of, store)
 
 
 def generate_invoices_procedure(spark: SparkSession, tables_dir: str, as_of: datetime = BILLING_AS_OF,
                                 store: InvoiceStore | None = None) -> DataFrame:
-    t = _t(spark, tables_dir)
-    return _bill_and_store(spark, t, "invoices-procedure", lambda inv: t.invoice_requests,
-                           invoicing.PROCEDURE, as_of, store)
+    """Billing requests priced or rejected under the stored-procedure rules; drafts are stored once."""
+    return generate_invoices(spark, tables_dir, "procedure", as_of, store).results
 
 
 def generate_invoices_legacy(spark: SparkSession, tables_dir: str, as_of: datetime = BILLING_AS_OF,
                              store: InvoiceStore | None = None) -> DataFrame:
-    t = _t(spark, tables_dir)
-    return _bill_and_store(spark, t, "invoices-legacy", lambda inv: t.invoice_requests,
-                           invoicing.LEGACY, as_of, store)
+    """Billing requests priced or rejected under the legacy calculator rules; drafts are stored once."""
+    return generate_invoices(spark, tables_dir, "legacy", as_of, store).results
 
 
 def generate_invoices_strategy(spark: SparkSession, tables_dir: str, as_of: datetime = BILLING_AS_OF,
                                store: InvoiceStore | None = None) -> DataFrame:
-    t = _t(spark, tables_dir)
-    return _bill_and_store(spark, t, "invoices-strategy", lambda inv: t.invoice_requests,
-                           invoicing.STRATEGY, as_of, store)
+    """Billing requests priced or rejected under the current rules; drafts are stored once."""
+    return generate_invoices(spark, tables_dir, "strategy", as_of, store).results
 
 
 def invoice_rejections(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -317,7 +337,7 @@ def billing_backfill_periods(spark: SparkSession, tables_dir: str, first: str =
     monthly = materialise(usage.usage_in_periods(t.meter_readings, months), f"{run}/monthly_usage")
     return _bill_and_store(
         spark, t, "backfill", lambda inv: invoicing.unbilled_months(t.contracts, inv, monthly),
-        invoicing.STRATEGY, as_of, store, run=run, usage=monthly)
+        invoicing.STRATEGY, as_of, store, run=run, usage=monthly).results
 
 
 def reprice_stored_invoices(spark: SparkSession, tables_dir: str) -> DataFrame:
