@@ -55,12 +55,31 @@ class Tables:
 
 
 def load_billing_tables(spark: SparkSession, root: str) -> DataFrame:
-    """Row count of each billing table, every row counted, read with its declared schema."""
-    frames = [
-        read_table(spark, root, name).agg(F.count(F.lit(1)).alias("rows"))
-        .select(F.lit(name).alias("table_name"), "rows")
-        for name in BILLING_TABLES
-    ]
+    """Row count of each billing table, every row counted, read with its declared schema.
+
+    A count alone would never read a column, so each column whose stored type differs
+    from the declared one is converted in the same pass, and the job fails when a
+    non-null value cannot take the declared type.
+    """
+    frames = []
+    for name in BILLING_TABLES:
+        declared = SCHEMAS[name]
+        raw = spark.read.parquet(table_path(root, name))
+        missing = [f.name for f in declared.fields if f.name not in raw.schema.fieldNames()]
+        if missing:
+            raise SchemaMismatch(f"{name}: missing columns {missing}")
+        stored = {f.name: f.dataType for f in raw.schema.fields}
+        converted = [f for f in declared.fields if stored[f.name] != f.dataType]
+        bad = F.lit(0)
+        for f in converted:
+            bad = bad + F.sum(F.when(F.col(f.name).isNotNull() & F.col(f.name).try_cast(f.dataType).isNull(), 1)
+                              .otherwise(0))
+        counted = raw.agg(F.count(F.lit(1)).alias("rows"), bad.alias("_bad"))
+        frames.append(counted.select(
+            F.lit(name).alias("table_name"),
+            F.when(F.col("_bad") > 0, F.raise_error(F.lit(f"{name}: values that cannot take the declared types")))
+            .otherwise(F.col("rows")).cast("bigint").alias("rows"),
+        ))
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f)
