@@ -170,3 +170,27 @@ def test_sync_stream_over_several_batches_and_a_restart(spark, small, tmp_path):
     assert log.groupBy("request_id").count().filter("count <> 2").count() == 0
     attempted = {r.request_id for r in rows if r.outcome in ("success", "failed")}
     assert {r.request_id for r in log.select("request_id").distinct().collect()} == attempted
+
+
+def test_hourly_monitor_restart_counts_nothing_twice(spark, small, tmp_path):
+    from voltledger.sources.schemas import SCHEMAS
+    from voltledger.streaming import streams
+
+    log = jobs.readers.read_table(spark, small, "sync_log")
+    feed = tmp_path / "feed"
+    feed.mkdir()
+    for k in range(2):
+        log.filter(F.col("id") % 2 == k).coalesce(1).write.parquet(str(tmp_path / f"part{k}"))
+    run = str(tmp_path / "run")
+
+    def run_once():
+        stream = spark.readStream.schema(SCHEMAS["sync_log"]).parquet(str(feed))
+        streams.sync_outcomes_by_hour(stream, f"{run}/hourly", f"{run}/checkpoint").awaitTermination()
+
+    for k in range(2):
+        for f in os.listdir(tmp_path / f"part{k}"):
+            if f.endswith(".parquet"):
+                shutil.copy(tmp_path / f"part{k}" / f, feed / f"part{k}-{f}")
+        run_once()
+    run_once()
+    compare(streams.read_hourly_outcomes(spark, f"{run}/hourly"), small, "sync_outcomes_by_hour")

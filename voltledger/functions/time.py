@@ -100,9 +100,20 @@ def merged_ranges(periods: list[str]) -> list[tuple[date, date]]:
     return ranges
 
 
+# Beyond this many disjoint month ranges a filter uses one covering range instead.
+MAX_RANGES = 24
+
+
 def dates_in_periods(date_col: Column, periods: list[str]) -> Column:
-    """A date falls in one of the valid ``periods``; false when there is none."""
+    """A date falls in one of the valid ``periods``; false when there is none.
+
+    Many scattered periods collapse into one covering range, a superset that keeps
+    the filter small; callers still match readings to their exact month.
+    """
+    ranges = merged_ranges(periods)
+    if len(ranges) > MAX_RANGES:
+        ranges = [(ranges[0][0], ranges[-1][1])]
     cond = None
-    for start, end in merged_ranges(periods):
+    for start, end in ranges:
         cond = date_in(date_col, start, end) if cond is None else cond | date_in(date_col, start, end)
     return F.lit(False) if cond is None else cond
