@@ -1,5 +1,6 @@
 """Approximate reports against exact answers, and the annual estimate against a brute force."""
 
+import datetime as dt
 import os
 from decimal import Decimal
 
@@ -71,3 +72,24 @@ def test_annual_estimate_brute_force(spark, tables):
             assert got[cid].estimated_annual_kwh is None and got[cid].method == "out_of_range", cid
             continue
         assert abs(got[cid].estimated_annual_kwh - expected) <= Decimal("0.001"), cid
+
+
+def test_invoice_aging_brute_force(spark, tables):
+    got = {(r.country, r.age_bucket): (r.invoices, r.total_amount) for r in jobs.invoice_aging(spark, tables).collect()}
+    inv = jobs.readers.read_table(spark, tables, "invoices").toPandas()
+    c = jobs.readers.read_table(spark, tables, "contracts").select("id", "client_id").toPandas()
+    h = jobs.readers.read_table(spark, tables, "holders").select("id", "country").toPandas()
+    unpaid = inv[inv["status"].isin(["issued", "overdue"]) & inv["issued_at"].notna()]
+    expected = {}
+    for _, r in unpaid.iterrows():
+        crow = c[c["id"] == r["contract_id"]]
+        hrow = h[h["id"] == crow["client_id"].iloc[0]] if len(crow) else h.iloc[0:0]
+        country = hrow["country"].iloc[0] if len(hrow) else None
+        days = (dt.date(2026, 3, 15) - r["issued_at"].date()).days
+        bucket = "future" if days < 0 else "0-30" if days <= 30 else "31-60" if days <= 60 else \
+            "61-90" if days <= 90 else "90+"
+        n, amount = expected.get((country, bucket), (0, None))
+        if r["total_amount"] is not None and r["total_amount"] == r["total_amount"]:
+            amount = (amount or Decimal(0)) + r["total_amount"]
+        expected[(country, bucket)] = (n + 1, amount)
+    assert got == expected

@@ -179,6 +179,11 @@ def late_readings_for_invoiced_periods(spark: SparkSession, tables_dir: str) ->
     return reports.late_readings_for_invoiced_periods(t.meter_readings, t.invoices)
 
 
+def invoice_aging(spark: SparkSession, tables_dir: str, as_of: datetime = BILLING_AS_OF) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return reports.invoice_aging(t.invoices, t.contracts, t.holders, as_of)
+
+
 def suspect_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.suspect_readings(_t(spark, tables_dir).meter_readings)
 

@@ -244,3 +244,33 @@ def suspect_readings(readings: DataFrame, factor: int = 100, floor_kwh: str = "1
         .select(F.col("id").alias("reading_id"), "contract_id", "reading_date", "kwh_consumed",
                 F.col("typical_kwh").cast(KWH).alias("typical_kwh"), "reason")
     )
+
+
+AGE_BUCKETS = (30, 60, 90)
+
+
+def invoice_aging(invoices: DataFrame, contracts: DataFrame, holders: DataFrame, as_of: datetime,
+                  buckets: Sequence[int] = AGE_BUCKETS) -> DataFrame:
+    """Unpaid invoices (status 'issued' or 'overdue') by holder country and days since issue.
+
+    Age is whole days from the issue date to the run date, bucketed '0-30', '31-60',
+    '61-90' and '90+' (by default); an issue date after the run date is 'future'.
+    Invoices without an issue date cannot age and are left out; a missing contract or
+    holder gives a null country.
+    """
+    days = F.datediff(F.lit(as_of.date()), F.to_date("issued_at"))
+    bucket = F.when(days < 0, F.lit("future"))
+    low = 0
+    for high in buckets:
+        bucket = bucket.when(days <= high, F.lit(f"{low}-{high}"))
+        low = high + 1
+    bucket = bucket.otherwise(F.lit(f"{buckets[-1]}+"))
+    c = contracts.select(F.col("id").alias("contract_id"), "client_id")
+    h = holders.select(F.col("id").alias("client_id"), "country")
+    return (
+        invoices.filter(F.col("status").isin("issued", "overdue") & F.col("issued_at").isNotNull())
+        .select("contract_id", "total_amount", bucket.alias("age_bucket"))
+        .join(c, "contract_id", "left").join(h, "client_id", "left")
+        .groupBy("country", "age_bucket")
+        .agg(F.count(F.lit(1)).alias("invoices"), F.sum("total_amount").cast(MONEY_SUM).alias("total_amount"))
+    )
