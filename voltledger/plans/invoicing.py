@@ -151,16 +151,20 @@ def price_requests(
     usage = usage.select(
         "contract_id", F.col("month").alias("billing_period"), F.col("total_kwh").alias("_wide_kwh"),
     )
-    c = contracts.select(F.col("id").alias("contract_id"), "status", "tariff_id", "client_id",
-                         F.lit(True).alias("_found"))
-    df = pairs.join(c, "contract_id", "left")
-    if profile.add_vat:
-        df = df.join(holders.select(F.col("id").alias("client_id"), "country"), "client_id", "left")
+    # The distinct pairs, the invoiced pairs and the monthly usage all come out of
+    # aggregations keyed on (contract, period), so these joins need no new shuffle;
+    # contracts and holders follow on their own keys.
+    df = pairs
     if check_invoiced:
         held = invoices if periods is None else invoices.filter(F.col("billing_period").isin(list(periods)))
         invoiced = held.select(*PAIR).distinct().withColumn("_invoiced", F.lit(True))
         df = df.join(invoiced, PAIR, "left")
     df = df.join(usage, PAIR, "left")
+    c = contracts.select(F.col("id").alias("contract_id"), "status", "tariff_id", "client_id",
+                         F.lit(True).alias("_found"))
+    df = df.join(c, "contract_id", "left")
+    if profile.add_vat:
+        df = df.join(holders.select(F.col("id").alias("client_id"), "country"), "client_id", "left")
     t = broadcast_small(tariffs.select(
         F.col("id").alias("tariff_id"), "code", "price_per_kwh", "fixed_monthly", "discount_percentage",
         F.lit(True).alias("_tariff"),
