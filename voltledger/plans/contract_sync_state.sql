@@ -5,4 +5,4 @@ WITH states AS (
     FROM sync_log ORDER BY id, version DESC
 ),
 latest AS (SELECT DISTINCT ON (contract_id) * FROM states ORDER BY contract_id, created_at DESC, id DESC)
-SELECT contract_id, id AS attempt_id, status, erse_external_id, updated_at FROM latest
+SELECT contract_id, id AS attempt_id, status, erse_external_id, timezone('UTC', updated_at) AS updated_at FROM latest

@@ -4,4 +4,6 @@ WITH states AS (
            created_at, updated_at
     FROM sync_log ORDER BY id, version DESC
 )
-SELECT * FROM states
+SELECT id, contract_id, request_id, status, erse_external_id, response_status, response_payload,
+       timezone('UTC', created_at) AS created_at, timezone('UTC', updated_at) AS updated_at
+FROM states

@@ -20,5 +20,5 @@ opened AS (
 )
 SELECT id, contract_id, request_id, 0 AS version, 'pending' AS status, CAST(NULL AS VARCHAR) AS erse_external_id,
        CAST(NULL AS INTEGER) AS response_status, CAST(NULL AS VARCHAR) AS response_payload,
-       TIMESTAMPTZ '2026-03-15 00:00:00+00' AS created_at, TIMESTAMPTZ '2026-03-15 00:00:00+00' AS updated_at
+       TIMESTAMP '2026-03-15 00:00:00' AS created_at, TIMESTAMP '2026-03-15 00:00:00' AS updated_at
 FROM opened

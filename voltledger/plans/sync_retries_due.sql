@@ -7,7 +7,7 @@ WITH states AS (
 latest AS (SELECT DISTINCT ON (contract_id) * FROM states ORDER BY contract_id, created_at DESC, id DESC)
 SELECT contract_id, id AS attempt_id,
        CASE WHEN status = 'failed' AND (response_status >= 500 OR response_status IS NULL) THEN 'outage' ELSE 'pending' END AS reason,
-       updated_at
+       timezone('UTC', updated_at) AS updated_at
 FROM latest
 WHERE ((status = 'failed' AND (response_status >= 500 OR response_status IS NULL)) OR status = 'pending')
   AND updated_at + INTERVAL 5 MINUTE <= TIMESTAMPTZ '2026-03-15 00:00:00+00'
