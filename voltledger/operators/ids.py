@@ -17,6 +17,11 @@ _PART, _POS, _START = "_id_part", "_id_pos", "_id_start"
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
 
+def _shuffle_partitions(df: DataFrame, fallback: int = 200) -> int:
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions", str(fallback))
+    return int(value) if str(value).isdigit() else fallback
+
+
 def max_id(df: DataFrame, col: str = "id") -> int:
     """Largest value of ``col`` (0 for an empty table)."""
     value = df.agg(F.max(col)).first()[0]
@@ -29,8 +34,7 @@ def assign_ids(df: DataFrame, after: int | Column, order_by: Sequence[str], id_c
 
     ``order_by`` must identify rows uniquely for the ids to be deterministic.
     """
-    spark = df.sparkSession
-    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    n = partitions or _shuffle_partitions(df)
     ranged = (
         df.repartitionByRange(n, *order_by)
         .sortWithinPartitions(*order_by)

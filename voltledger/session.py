@@ -40,17 +40,21 @@ def work_root(spark: SparkSession) -> str:
     cluster an unset folder is an error, since executors cannot share local disks.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
-    if not configured:
-        configured = spark.sparkContext.getConf().get("spark.checkpoint.dir", None)
+    try:
+        context = spark.sparkContext
+    except Exception:  # a remote (Spark Connect) session has no local context
+        context = None
+    if not configured and context is not None:
+        configured = context.getConf().get("spark.checkpoint.dir", None)
     if configured:
         return configured.rstrip("/") + "/" + WORK_SUBDIR
-    master = spark.sparkContext.master or ""
+    master = context.master if context is not None else ""
     if not master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
-    app = spark.sparkContext.applicationId
+    app = context.applicationId
     if app not in _LOCAL_ROOTS:
         folder = tempfile.mkdtemp(prefix="voltledger-")
-        spark.sparkContext.setCheckpointDir(os.path.join(folder, "rdd"))
+        context.setCheckpointDir(os.path.join(folder, "rdd"))
         _LOCAL_ROOTS[app] = folder + "/" + WORK_SUBDIR
     return _LOCAL_ROOTS[app]
 
