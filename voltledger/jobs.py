@@ -184,6 +184,11 @@ def invoice_aging(spark: SparkSession, tables_dir: str, as_of: datetime = BILLIN
     return reports.invoice_aging(t.invoices, t.contracts, t.holders, as_of)
 
 
+def unbilled_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return reports.unbilled_usage(t.meter_readings, t.invoices, t.contracts, t.holders)
+
+
 def suspect_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.suspect_readings(_t(spark, tables_dir).meter_readings)
 

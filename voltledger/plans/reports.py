@@ -274,3 +274,22 @@ def invoice_aging(invoices: DataFrame, contracts: DataFrame, holders: DataFrame,
         .groupBy("country", "age_bucket")
         .agg(F.count(F.lit(1)).alias("invoices"), F.sum("total_amount").cast(MONEY_SUM).alias("total_amount"))
     )
+
+
+def unbilled_usage(readings: DataFrame, invoices: DataFrame, contracts: DataFrame, holders: DataFrame) -> DataFrame:
+    """kWh read in a month for which the contract has no invoice, per period and holder country.
+
+    Contract-months come from the distinct readings of every source, whatever the
+    contract's status; a month counts as billed when any invoice holds exactly that
+    period string. Readings of unknown contracts fall under a null country.
+    """
+    monthly = usage_by_month(readings).select("contract_id", F.col("month").alias("billing_period"), "total_kwh")
+    billed = invoices.select("contract_id", "billing_period").distinct()
+    c = contracts.select(F.col("id").alias("contract_id"), "client_id")
+    h = holders.select(F.col("id").alias("client_id"), "country")
+    return (
+        monthly.join(billed, ["contract_id", "billing_period"], "left_anti")
+        .join(c, "contract_id", "left").join(h, "client_id", "left")
+        .groupBy("billing_period", "country")
+        .agg(F.count(F.lit(1)).alias("contracts"), F.sum("total_kwh").cast(KWH_SUM).alias("total_kwh"))
+    )
