@@ -33,9 +33,10 @@ from voltledger.session import new_run_dir
 from voltledger.sources import readers
 from voltledger.sources.readers import Tables, read_stream
 from voltledger.sources.schemas import BILLING_TABLES
-from voltledger.sources.sinks import InvoiceStore, Store, SyncLogStore, materialise
+from voltledger.sources.sinks import DistinctReadingStore, InvoiceStore, Store, SyncLogStore, materialise
 from voltledger.sources.sinks import append_invoices as _append
 from voltledger.sources.sinks import apply_defaults as _defaults
+from voltledger.sources.sinks import store_distinct_readings as store_distinct_readings_into
 from voltledger.sources.spot import parse_spot_prices as _parse_spot
 from voltledger.streaming import streams as _streams
 
@@ -84,11 +85,11 @@ def readings_in_period(spark: SparkSession, tables_dir: str, period: str = BILLI
 # --- usage and joins -------------------------------------------------------------------
 
 def period_consumption(spark: SparkSession, tables_dir: str, period: str = BILLING_PERIOD) -> DataFrame:
-    return usage.period_consumption(_t(spark, tables_dir).meter_readings, period)
+    return usage.period_consumption(_t(spark, tables_dir).readings, period)
 
 
 def monthly_consumption(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return usage.monthly_consumption(_t(spark, tables_dir).meter_readings)
+    return usage.monthly_consumption(_t(spark, tables_dir).readings)
 
 
 def contract_details(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -104,7 +105,7 @@ def lookup_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def attach_usage(spark: SparkSession, tables_dir: str, as_of: datetime = BILLING_AS_OF,
                  months: int = TRAILING_MONTHS) -> DataFrame:
     t = _t(spark, tables_dir)
-    return joins.attach_usage(t.contracts, t.meter_readings, as_of, months)
+    return joins.attach_usage(t.contracts, t.readings, as_of, months)
 
 
 def requests_for_active_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -123,26 +124,26 @@ def parse_spot_prices(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def attach_spot_price(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return joins.monthly_usage_with_price(t.meter_readings, _parse_spot(t.spot_quotes))
+    return joins.monthly_usage_with_price(t.readings, _parse_spot(t.spot_quotes))
 
 
 # --- reports ---------------------------------------------------------------------------
 
 def yearly_consumption_report(spark: SparkSession, tables_dir: str, as_of: datetime = BILLING_AS_OF) -> DataFrame:
     t = _t(spark, tables_dir)
-    return reports.yearly_consumption_report(t.contracts, t.holders, t.tariffs, t.meter_readings, as_of)
+    return reports.yearly_consumption_report(t.contracts, t.holders, t.tariffs, t.readings, as_of)
 
 
 def yearly_consumption_per_contract(spark: SparkSession, tables_dir: str,
                                     as_of: datetime = BILLING_AS_OF) -> DataFrame:
     t = _t(spark, tables_dir)
-    return reports.yearly_consumption_per_contract(t.contracts, t.holders, t.tariffs, t.meter_readings, as_of)
+    return reports.yearly_consumption_per_contract(t.contracts, t.holders, t.tariffs, t.readings, as_of)
 
 
 def country_consumption_report(spark: SparkSession, tables_dir: str, as_of: datetime = BILLING_AS_OF,
                                months: int = TRAILING_MONTHS, countries=COUNTRIES) -> DataFrame:
     t = _t(spark, tables_dir)
-    return reports.country_consumption_report(t.contracts, t.holders, t.meter_readings, as_of, months, countries)
+    return reports.country_consumption_report(t.contracts, t.holders, t.readings, as_of, months, countries)
 
 
 def clients_with_uninvoiced_contracts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -167,7 +168,7 @@ def invoice_totals_by_period_country(spark: SparkSession, tables_dir: str) -> Da
 
 def approx_monthly_consumption_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return reports.approx_monthly_consumption_quantiles(t.meter_readings, t.contracts, t.holders)
+    return reports.approx_monthly_consumption_quantiles(t.readings, t.contracts, t.holders)
 
 
 def approx_active_meters_per_month(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -186,16 +187,16 @@ def invoice_aging(spark: SparkSession, tables_dir: str, as_of: datetime = BILLIN
 
 def unbilled_usage(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
-    return reports.unbilled_usage(t.meter_readings, t.invoices, t.contracts, t.holders)
+    return reports.unbilled_usage(t.readings, t.invoices, t.contracts, t.holders)
 
 
 def suspect_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.suspect_readings(_t(spark, tables_dir).meter_readings)
+    return reports.suspect_readings(_t(spark, tables_dir).readings)
 
 
 def estimate_annual_kwh(spark: SparkSession, tables_dir: str, as_of: datetime = BILLING_AS_OF) -> DataFrame:
     t = _t(spark, tables_dir)
-    return reports.estimate_annual_kwh(t.contracts, t.meter_readings, as_of)
+    return reports.estimate_annual_kwh(t.contracts, t.readings, as_of)
 
 
 # --- pricing ---------------------------------------------------------------------------
@@ -206,17 +207,17 @@ def classify_tariffs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def price_fixed(spark: SparkSession, tables_dir: str, period: str = BILLING_PERIOD) -> DataFrame:
     t = _t(spark, tables_dir)
-    return pricing.price_fixed(t.contracts, t.tariffs, t.meter_readings, period)
+    return pricing.price_fixed(t.contracts, t.tariffs, t.readings, period)
 
 
 def apply_fixed_discount(spark: SparkSession, tables_dir: str, period: str = BILLING_PERIOD) -> DataFrame:
     t = _t(spark, tables_dir)
-    return pricing.apply_fixed_discount(t.contracts, t.tariffs, t.meter_readings, period)
+    return pricing.apply_fixed_discount(t.contracts, t.tariffs, t.readings, period)
 
 
 def price_indexed(spark: SparkSession, tables_dir: str, period: str = BILLING_PERIOD) -> DataFrame:
     t = _t(spark, tables_dir)
-    return pricing.price_indexed(t.contracts, t.tariffs, t.meter_readings, _parse_spot(t.spot_quotes), period)
+    return pricing.price_indexed(t.contracts, t.tariffs, t.readings, _parse_spot(t.spot_quotes), period)
 
 
 def price_flat(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +232,7 @@ def compute_vat(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def total_with_tax(spark: SparkSession, tables_dir: str, period: str = BILLING_PERIOD) -> DataFrame:
     t = _t(spark, tables_dir)
-    return pricing.total_with_tax(t.contracts, t.holders, t.tariffs, t.meter_readings, period)
+    return pricing.total_with_tax(t.contracts, t.holders, t.tariffs, t.readings, period)
 
 
 def price_with_rules(spark: SparkSession, tables_dir: str, period: str = BILLING_PERIOD) -> DataFrame:
@@ -239,7 +240,7 @@ def price_with_rules(spark: SparkSession, tables_dir: str, period: str = BILLING
     t = _t(spark, tables_dir)
     rules = (TIME_OF_USE,) + STRATEGY_RULES
     return pricing.price_active_contracts_with_rules(
-        t.contracts, t.tariffs, t.meter_readings, _parse_spot(t.spot_quotes), period, rules)
+        t.contracts, t.tariffs, t.readings, _parse_spot(t.spot_quotes), period, rules)
 
 
 # --- invoicing -------------------------------------------------------------------------
@@ -247,7 +248,7 @@ def price_with_rules(spark: SparkSession, tables_dir: str, period: str = BILLING
 def _price(t: Tables, requests: DataFrame, invoices: DataFrame, profile: invoicing.Profile, **kw) -> DataFrame:
     return invoicing.price_requests(
         requests, contracts=t.contracts, holders=t.holders, tariffs=t.tariffs, invoices=invoices,
-        readings=t.meter_readings, spot_prices=_parse_spot(t.spot_quotes), profile=profile, **kw)
+        readings=t.readings, spot_prices=_parse_spot(t.spot_quotes), profile=profile, **kw)
 
 
 @dataclass(frozen=True)
@@ -344,7 +345,7 @@ def billing_backfill_periods(spark: SparkSession, tables_dir: str, first: str =
     run = new_run_dir(spark, "backfill")
     months = periods_between(first, last)
     # Written once: it both selects the unbilled months and prices them.
-    monthly = materialise(usage.usage_in_periods(t.meter_readings, months), f"{run}/monthly_usage")
+    monthly = materialise(usage.usage_in_periods(t.readings, months), f"{run}/monthly_usage")
     return _bill_and_store(
         spark, t, "backfill", lambda inv: invoicing.unbilled_months(t.contracts, inv, monthly),
         invoicing.STRATEGY, as_of, store, run=run, usage=monthly).results
@@ -541,6 +542,17 @@ def validate_billing_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     return findings
 
 
+def store_distinct_readings(spark: SparkSession, tables_dir: str, store_dir: str) -> DataFrame:
+    """Adds the readings not yet held to the distinct-readings store at ``store_dir``.
+
+    Name that folder in the session setting ``voltledger.readings.store`` and every
+    usage job reads it instead of the raw readings. Returns the store's rows.
+    """
+    store = DistinctReadingStore(spark, store_dir)
+    store_distinct_readings_into(_t(spark, tables_dir).meter_readings, store)
+    return store.read()
+
+
 def ingest_meter_readings(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Loads delivered readings into the month-partitioned store; returns the accepted rows."""
     t = _t(spark, tables_dir)

@@ -17,7 +17,14 @@ from voltledger.functions.time import date_in, month_of
 from voltledger.operators.dimensions import broadcast_small
 from voltledger.operators.filters import active_contracts, trailing_start, year_bounds
 from voltledger.functions.tariffs import strategy_family
-from voltledger.operators.usage import distinct_readings, usage_by_contract, usage_by_month, usage_since
+from voltledger.operators.usage import (
+    distinct_readings,
+    months_from,
+    months_in,
+    usage_by_contract,
+    usage_by_month,
+    usage_since,
+)
 from voltledger.sources.schemas import KWH, KWH_SUM, MONEY_SUM
 
 
@@ -30,7 +37,8 @@ def _active_with_holder_and_tariff(contracts: DataFrame, holders: DataFrame, tar
 
 def _yearly_usage(readings: DataFrame, as_of: datetime) -> DataFrame:
     cond = date_in(F.col("reading_date"), *year_bounds(as_of))
-    return usage_by_contract(readings, cond).select("contract_id", "total_kwh")
+    months = months_in([f"{as_of.year:04d}-{m:02d}" for m in range(1, 13)])
+    return usage_by_contract(readings, cond, months).select("contract_id", "total_kwh")
 
 
 def yearly_consumption_per_contract(contracts: DataFrame, holders: DataFrame, tariffs: DataFrame,
@@ -201,7 +209,7 @@ def estimate_annual_kwh(contracts: DataFrame, readings: DataFrame, as_of: dateti
     run_date = as_of.date()
     start = run_date.replace(year=run_date.year - 1) if not (run_date.month == 2 and run_date.day == 29) \
         else run_date.replace(year=run_date.year - 1, day=28)
-    window = distinct_readings(readings, date_in(F.col("reading_date"), start, run_date))
+    window = distinct_readings(readings, date_in(F.col("reading_date"), start, run_date), months_from(start))
     per_contract = window.groupBy("contract_id").agg(
         F.sum("kwh_consumed").alias("_kwh"), F.min("reading_date").alias("_first"),
         F.count(F.lit(1)).alias("readings"),

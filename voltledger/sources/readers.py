@@ -38,6 +38,11 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return df.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
+# Session setting naming a distinct-readings store for usage jobs to read instead of
+# the raw readings (see voltledger.sources.sinks.DistinctReadingStore).
+READINGS_STORE_SETTING = "voltledger.readings.store"
+
+
 @dataclass
 class Tables:
     """Lazily loaded billing tables under one folder."""
@@ -46,6 +51,22 @@ class Tables:
     root: str
     _cache: dict[str, DataFrame] = field(default_factory=dict)
 
+    @property
+    def readings(self) -> DataFrame:
+        """Readings for usage sums: the distinct-readings store when the session names one.
+
+        The store holds each reading once, partitioned by month, so usage read from it
+        equals usage from the raw table without its copy-removal shuffle.
+        """
+        store = self.spark.conf.get(READINGS_STORE_SETTING, None)
+        if not store:
+            return self.meter_readings
+        if "_readings_store" not in self._cache:
+            from voltledger.sources.sinks import DistinctReadingStore
+
+            self._cache["_readings_store"] = DistinctReadingStore(self.spark, store).read()
+        return self._cache["_readings_store"]
+
     def __getattr__(self, name: str) -> DataFrame:
         if name.startswith("_") or name not in SCHEMAS:
             raise AttributeError(name)

@@ -128,3 +128,29 @@ __all__ = [
     "InvoiceStore", "Store", "SyncLogStore", "append_invoices", "append_sync_log", "apply_defaults",
     "assign_ids", "defaults", "materialise", "max_id",
 ]
+
+
+DISTINCT_READINGS_SCHEMA = T.StructType(
+    SCHEMAS["meter_readings"].fields + [T.StructField("reading_month", T.StringType())])
+
+
+class DistinctReadingStore(Store):
+    """Every distinct meter reading once, partitioned by the month of its date.
+
+    Unlike the ingested readings store it quarantines nothing, so usage computed from
+    it equals usage computed from the raw table, without the copy-removal shuffle.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path, "meter_readings", partition_by="reading_month",
+                         schema=DISTINCT_READINGS_SCHEMA)
+
+
+def store_distinct_readings(raw: DataFrame, store: DistinctReadingStore) -> None:
+    """Adds readings not yet held (by id) to the distinct-readings store.
+
+    A copy is the same row under the same id, so the id decides; a rerun adds nothing.
+    """
+    cols = [f.name for f in SCHEMAS["meter_readings"].fields]
+    new = raw.select(*cols).dropDuplicates().join(store.read().select("id"), "id", "left_anti")
+    store.append(new.withColumn("reading_month", F.date_format("reading_date", "yyyy-MM")))
