@@ -1,5 +1,7 @@
 """Every job whose result SQL can state exactly, compared with the SQL stating its result."""
 
+import os
+
 import pytest
 
 from tests.support import PACKAGE, compare
@@ -11,11 +13,7 @@ NAMES = sorted(p.stem for p in PACKAGE.rglob("*.sql"))
 
 @pytest.fixture(scope="module", params=["sf0.001", "odd"])
 def tables_dir(request, data_root):
-    import os
-
-    path = os.path.join(data_root, request.param) if request.param != "odd" else os.path.join(
-        os.path.dirname(data_root.rstrip("/")) if not os.path.isdir(os.path.join(data_root, "odd")) else data_root,
-        "odd")
+    path = os.path.join(data_root, request.param)
     if not os.path.isdir(path):
         pytest.skip(f"no tables at {path}")
     return path
