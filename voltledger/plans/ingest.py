@@ -47,7 +47,8 @@ def ingest_meter_readings(raw: DataFrame, contracts: DataFrame, store: ReadingSt
                           quarantine: QuarantineStore, staging: str) -> DataFrame:
     """Stores new accepted readings and quarantines bad ones; returns every accepted reading."""
     rows = raw.select(*READING_COLUMNS).dropDuplicates()
-    ids = rows.filter(F.col("contract_id").isNotNull()).select("contract_id").distinct()
+    # Contract ids come straight from the delivered rows: copies cannot add an id.
+    ids = raw.filter(F.col("contract_id").isNotNull()).select("contract_id").distinct()
     unknown = ids.join(contracts.select(F.col("id").alias("contract_id")), "contract_id", "left_anti")
     flagged = rows.join(broadcast_small(unknown.withColumn("_orphan", F.lit(True))), "contract_id", "left")
     flagged = flagged.withColumn("reason", rejection_reason(F.col("_orphan").isNull() & F.col("contract_id").isNotNull()))

@@ -233,14 +233,17 @@ def suspect_readings(readings: DataFrame, factor: int = 100, floor_kwh: str = "1
                      accuracy: int = 10_000) -> DataFrame:
     """Readings far outside their contract's usual size, for review before billing.
 
-    A contract's typical reading is the approximate median of its distinct readings'
-    absolute kWh (a bounded sketch per contract, so a contract with a very large share
-    of readings needs no sort in one task). A reading is ``mis_keyed`` when it exceeds
-    ``factor`` times that and ``floor_kwh``; ``large_correction`` when it is a negative
-    correction beyond the same bound.
+    A contract's typical reading is the approximate median of its readings' absolute
+    kWh (a bounded sketch per contract, so a contract with a very large share of
+    readings needs no sort in one task). It is taken over the readings as delivered:
+    re-sent copies barely move an approximate median, and the readings are then
+    de-duplicated only once, for the rows that are reported. A reading is
+    ``mis_keyed`` when it exceeds ``factor`` times that and ``floor_kwh``;
+    ``large_correction`` when it is a negative correction beyond the same bound.
     """
     distinct = distinct_readings(readings)
-    typical = distinct.groupBy("contract_id").agg(
+    delivered = readings.filter(F.col("reading_date").isNotNull() & F.col("kwh_consumed").isNotNull())
+    typical = delivered.groupBy("contract_id").agg(
         F.percentile_approx(F.abs(F.col("kwh_consumed")), 0.5, accuracy).alias("typical_kwh"))
     bound = F.greatest(F.col("typical_kwh") * F.lit(factor), F.lit(floor_kwh).cast("decimal(12,3)"))
     reason = (F.when(F.col("kwh_consumed") > bound, F.lit("mis_keyed"))
