@@ -13,24 +13,25 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A line starts at a word that follows a line break, punctuation or a word of ten or more characters.
-LINE_START = r"(?<=\s)(?=\S)(?:(?<=[.!?,;:]\s)|(?<=\n)|(?<=\S{10}\s))"
+from voltledger.session import new_run_dir
+from voltledger.sources.sinks import materialise
+
+# A line ends with the white space that precedes a word and follows a line break, punctuation
+# or a word of ten or more characters.
+_ENDS = r"(?:(?<=\n)|(?<=[.!?,;:]\s)|(?<=\S{10}\s))(?=\S)"
+LINE_END = r"\s" + _ENDS  # takes that white space away; several times faster
+LINE_START = r"(?<=\s)" + _ENDS  # keeps it
 WINDOW = 3
 LEAST_WORDS = 20  # of a passage that is removed; shorter ones are common phrases and notices
 
 
-def lines_of(text: Column) -> Column:
-    """The lines of a text with the white space that ends them; joined, they give the text."""
-    return F.split(F.coalesce(text, F.lit("")), LINE_START, -1)
-
-
 def _windows(texts: DataFrame) -> DataFrame:
     """``row``, ``at`` and ``window``, the hash of the lines ``at`` .. ``at + 2``."""
-    hashes = texts.select("row", F.transform(lines_of(F.col("text")), lambda x: F.xxhash64(F.rtrim(x))).alias("lines"))
-    starts = F.sequence(F.lit(1), F.size("lines") - WINDOW + 1)
-    return (hashes.filter(F.size("lines") >= WINDOW)
-            .select("row", F.posexplode(F.transform(starts, lambda i: F.xxhash64(
-                *[F.element_at("lines", i + k) for k in range(WINDOW)]))).alias("at", "window")))
+    hashes = texts.select("row", F.transform(F.split("text", LINE_END, -1), lambda x: F.xxhash64(F.rtrim(x))).alias("lines"))
+    ahead = [F.slice("lines", k + 1, F.greatest(F.size("lines") - WINDOW + 1, F.lit(0))).alias(f"line{k}")
+             for k in range(WINDOW)]
+    return hashes.select("row", F.posexplode(F.transform(
+        F.arrays_zip(*ahead), lambda z: F.xxhash64(*[z[f"line{k}"] for k in range(WINDOW)]))).alias("at", "window"))
 
 
 def remove_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS) -> DataFrame:
@@ -44,45 +45,43 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS)
     """
     texts = documents.select(F.col("doc_id").alias("row"), "text")
     windows = _windows(texts.filter(F.col("row").isNotNull()))
-    repeated = (windows.groupBy("window").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
-                .filter("n > 1").drop("n"))
-    # In the first document of a window, its first place stays.
+    # Stored, so that Spark can split the join where a window is very common.
+    repeated = materialise(
+        windows.groupBy("window").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
+        .filter("n > 1").drop("n"), new_run_dir(documents.sparkSession, "repeated-windows"))
+    # A window's first document keeps its first place there; ``own`` is set only for that document.
     places = (windows.join(repeated, "window")
-              .groupBy("row", "window", (F.col("row") == F.col("first")).alias("own"))
-              .agg(F.sort_array(F.collect_set("at")).alias("places"))
-              .select("row", F.explode(F.when(F.col("own"), F.slice("places", 2, F.size("places")))
-                                       .otherwise(F.col("places"))).alias("at")))
-    # Adjoining lines have the same difference between their number and their rank.
-    passages = (places.select("row", F.explode(F.sequence("at", F.col("at") + WINDOW - 1)).alias("line"))
-                .groupBy("row").agg(F.sort_array(F.collect_set("line")).alias("lines"))
-                .select("row", F.posexplode("lines").alias("rank", "line"))
-                .groupBy("row", F.col("line") - F.col("rank"))
-                .agg(F.min("line").alias("start"), F.count(F.lit(1)).cast("int").alias("size"))
-                .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("start", "size"))).alias("passages")))
+              .select("row", F.struct(F.when(F.col("row") == F.col("first"), F.col("window")).alias("own"), "at").alias("place"))
+              .groupBy("row").agg(F.sort_array(F.collect_set("place")).alias("places")))
+    later = F.filter("places", lambda x, i: x["own"].isNull() | (F.get("places", i - 1)["own"] == x["own"]))
+    starts = places.select("row", F.sort_array(F.transform(later, lambda x: x["at"])).alias("starts"))
+    # Windows that overlap or adjoin form one passage.
+    opens = F.filter("starts", lambda x, i: (i == 0) | (x - F.get("starts", i - 1) > WINDOW))
+    closes = F.filter("starts", lambda x, i: (i == F.size("starts") - 1) | (F.get("starts", i + 1) - x > WINDOW))
+    passages = (starts.filter(F.size("starts") > 0)
+                .select("row", F.zip_with(opens, closes, lambda a, b: F.struct(
+                    a.alias("start"), (b - a + WINDOW).alias("size"))).alias("passages")).hint("shuffle_hash"))
     own = [c for c in documents.columns if c != "removed_words"]
-    rows = documents.select(F.struct(*own).alias("doc"), F.col("doc_id").alias("row")).join(passages, "row", "left")
+    rows = (documents.select(F.struct(*own).alias("doc"), F.col("doc_id").alias("row")).join(passages, "row", "left")
+            .withColumn("lines", F.when(F.col("passages").isNotNull(), F.split("doc.text", LINE_START, -1))))
     text, kept = F.col("doc.text"), F.col("kept")
     return rows.withColumn(
-        "kept", F.when(F.col("passages").isNotNull(), _without(text, F.col("passages"), least_words)),
+        "kept", F.when(F.col("lines").isNotNull(), _without(F.col("lines"), F.col("passages"), least_words)),
     ).select(*[F.coalesce(kept["text"], text).alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in own],
              F.coalesce(kept["removed"], F.lit(0)).cast("long").alias("removed_words"))
 
 
-def _without(text: Column, passages: Column, least_words: int) -> Column:
-    """The text without those ``passages`` (first line, number of lines) that have at least ``least_words`` words."""
-    lines = lines_of(text)
-
-    def words(part: Column) -> Column:
-        return F.size(F.filter(F.split(F.array_join(part, ""), r"\s+"), lambda w: w != ""))
-
-    long = F.filter(passages, lambda p: words(F.slice(lines, p["start"] + 1, p["size"])) >= least_words)
-    begin = F.struct(F.lit(0).alias("at"), F.lit("").alias("text"), F.lit(0).alias("removed"))
+def _without(lines: Column, passages: Column, least_words: int) -> Column:
+    """The lines joined without those ``passages`` (first line, number of lines) that have at least ``least_words`` words."""
+    parts = F.transform(passages, lambda p: F.struct(p["start"].alias("start"), p["size"].alias("size"), F.size(
+        F.split(F.array_join(F.slice(lines, p["start"] + 1, p["size"]), ""), r"\s(?=\S)")).alias("words")))
+    begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("kept"), F.lit(0).alias("removed"))
 
     def step(done: Column, p: Column) -> Column:
         return F.struct((p["start"] + p["size"]).alias("at"),
-                        F.concat(done["text"], F.array_join(F.slice(lines, done["at"] + 1, p["start"] - done["at"]), "")).alias("text"),
-                        (done["removed"] + words(F.slice(lines, p["start"] + 1, p["size"]))).alias("removed"))
+                        F.concat(done["kept"], F.slice(lines, done["at"] + 1, p["start"] - done["at"])).alias("kept"),
+                        (done["removed"] + p["words"]).alias("removed"))
 
-    return F.aggregate(long, begin, step, lambda done: F.struct(
-        F.concat(done["text"], F.array_join(F.slice(lines, done["at"] + 1, F.size(lines)), "")).alias("text"),
+    return F.aggregate(F.filter(parts, lambda p: p["words"] >= least_words), begin, step, lambda done: F.struct(
+        F.array_join(F.concat(done["kept"], F.slice(lines, done["at"] + 1, F.size(lines))), "").alias("text"),
         done["removed"].alias("removed")))
