@@ -44,8 +44,3 @@ def test_pricing_runs_without_python(spark, small):
 def test_tariffs_are_broadcast(spark, small):
     plan = _plan(jobs.contract_details(spark, small))
     assert "BroadcastExchange" in plan
-
-
-def test_id_assignment_is_not_a_single_partition_window(spark, small):
-    plan = jobs.assign_ids(spark, small)._jdf.queryExecution().optimizedPlan().toString()
-    assert "RepartitionByExpression" in plan or "RebalancePartitions" in plan

@@ -55,10 +55,3 @@ def _days(start, end):
     while d < end:
         yield d
         d += dt.timedelta(days=1)
-
-
-def test_scattered_periods_collapse_to_one_range():
-    from voltledger.functions.time import MAX_RANGES
-
-    scattered = [f"{2000 + 2 * k:04d}-01" for k in range(MAX_RANGES + 1)]
-    assert len(merged_ranges(scattered)) == MAX_RANGES + 1

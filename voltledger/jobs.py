@@ -267,7 +267,7 @@ def _bill_and_store(spark: SparkSession, t: Tables, name: str, requests_of, prof
     store = store or InvoiceStore(spark, f"{run}/invoice_store")
     invoices = store.with_base(t.invoices)
     results = materialise(_price(t, requests_of(invoices), invoices, profile, **kw), f"{run}/results")
-    created = materialise(_append(results, invoices, store, as_of), f"{run}/created")
+    created = _append(results, invoices, store, as_of)
     return BillingRun(results, created, run)
 
 
@@ -546,10 +546,14 @@ def store_distinct_readings(spark: SparkSession, tables_dir: str, store_dir: str
     """Adds the readings not yet held to the distinct-readings store at ``store_dir``.
 
     Name that folder in the session setting ``voltledger.readings.store`` and every
-    usage job reads it instead of the raw readings. Returns the store's rows.
+    usage job on the same tables reads it instead of the raw readings. Returns the
+    store's rows.
     """
     store = DistinctReadingStore(spark, store_dir)
-    store_distinct_readings_into(_t(spark, tables_dir).meter_readings, store)
+    raw = _t(spark, tables_dir).meter_readings
+    delivered = raw.count()
+    store_distinct_readings_into(raw, store)
+    readers.record_readings_source(spark, store_dir, tables_dir, delivered)
     return store.read()
 
 

@@ -18,7 +18,6 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.operators.dimensions import broadcast_small
 from voltledger.sources.schemas import DOMAINS, FOREIGN_KEYS, MAX_LENGTHS, REQUIRED, UNIQUE
 
 FINDING_COLUMNS = ["table_name", "rule", "row_id", "value"]
@@ -111,7 +110,7 @@ def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> D
     """Rows of ``child`` whose non-null ``key`` matches no ``parent_key``."""
     keys = child.filter(F.col(key).isNotNull()).select(key).distinct()
     missing = keys.join(parent.select(F.col(parent_key).alias(key)), key, "left_anti")
-    return child.join(broadcast_small(missing), key, "left_semi")
+    return child.join(missing, key, "left_semi")
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:

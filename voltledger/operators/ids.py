@@ -13,6 +13,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from voltledger.session import new_run_dir
+
 _PART, _POS, _START = "_id_part", "_id_pos", "_id_start"
 _POS_BITS = 33  # monotonically_increasing_id keeps the row position in its low 33 bits
 
@@ -41,14 +43,19 @@ def assign_ids(df: DataFrame, after: int | Column, order_by: Sequence[str], id_c
         .withColumn(_PART, F.spark_partition_id())
         .withColumn(_POS, F.monotonically_increasing_id().bitwiseAND(F.lit((1 << _POS_BITS) - 1)))
     )
-    counts = ranged.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
+    # Range bounds are sampled anew each time a plan runs, so the positions are stored
+    # before anything is counted: counts and ids must come from the same partitions.
+    path = new_run_dir(df.sparkSession, "ids")
+    ranged.write.parquet(path)
+    placed = df.sparkSession.read.schema(ranged.schema).parquet(path)
+    counts = placed.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     # One row per partition: the running total over them is tiny.
     starts = counts.select(
         _PART, (F.sum("_n").over(Window.orderBy(_PART)) - F.col("_n")).alias(_START)
     )
     base = after if isinstance(after, Column) else F.lit(int(after))
     return (
-        ranged.join(F.broadcast(starts), _PART, "inner")
+        placed.join(F.broadcast(starts), _PART, "inner")
         .withColumn(id_col, (base + F.col(_START) + F.col(_POS) + 1).cast("bigint"))
         .drop(_PART, _POS, _START)
     )

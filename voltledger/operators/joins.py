@@ -13,7 +13,6 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.operators.dimensions import broadcast_small
 from voltledger.operators.filters import ACTIVE, active_contracts, trailing_start
 from voltledger.operators.usage import usage_by_month, usage_since
 
@@ -24,9 +23,9 @@ def contract_details(contracts: DataFrame, holders: DataFrame, tariffs: DataFram
         F.col("id").alias("contract_id"), "status", "client_id", "tariff_id"
     )
     h = holders.select(F.col("id").alias("client_id"), "full_name", "fiscal_id", "country")
-    t = broadcast_small(tariffs.select(
+    t = tariffs.select(
         F.col("id").alias("tariff_id"), "code", "price_per_kwh", "fixed_monthly", "discount_percentage"
-    ))
+    )
     return c.join(h, "client_id", "inner").join(t, "tariff_id", "inner").select(
         "contract_id", "status", "client_id", "full_name", "fiscal_id", "country",
         "tariff_id", "code", "price_per_kwh", "fixed_monthly", "discount_percentage",
@@ -45,7 +44,7 @@ def lookup_contracts(requests: DataFrame, contracts: DataFrame, holders: DataFra
         F.lit(True).alias("_found"),
     )
     h = holders.select(F.col("id").alias("client_id"), "country")
-    t = broadcast_small(tariffs.select(F.col("id").alias("tariff_id"), "code"))
+    t = tariffs.select(F.col("id").alias("tariff_id"), "code")
     return (
         requests.select("request_id", "contract_id")
         .join(c, "contract_id", "left")
@@ -93,7 +92,7 @@ def attach_usage(contracts: DataFrame, readings: DataFrame, as_of: datetime, mon
 
 def attach_spot_price(usage: DataFrame, spot_prices: DataFrame) -> DataFrame:
     """Left join of monthly usage to the month's spot price, one price for all countries."""
-    prices = broadcast_small(spot_prices.select("month", "avg_price"))
+    prices = spot_prices.select("month", "avg_price")
     return usage.join(prices, "month", "left")
 
 

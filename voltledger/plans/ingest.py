@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltledger.functions.time import month_of
-from voltledger.operators.dimensions import broadcast_small
 from voltledger.sources.schemas import READING_SOURCES, SCHEMAS
 from voltledger.sources.sinks import Store, materialise
 
@@ -50,14 +49,16 @@ def ingest_meter_readings(raw: DataFrame, contracts: DataFrame, store: ReadingSt
     # Contract ids come straight from the delivered rows: copies cannot add an id.
     ids = raw.filter(F.col("contract_id").isNotNull()).select("contract_id").distinct()
     unknown = ids.join(contracts.select(F.col("id").alias("contract_id")), "contract_id", "left_anti")
-    flagged = rows.join(broadcast_small(unknown.withColumn("_orphan", F.lit(True))), "contract_id", "left")
+    flagged = rows.join(unknown.withColumn("_orphan", F.lit(True)), "contract_id", "left")
     flagged = flagged.withColumn("reason", rejection_reason(F.col("_orphan").isNull() & F.col("contract_id").isNotNull()))
     flagged = materialise(flagged.drop("_orphan"), f"{staging}/checked")
 
     accepted = flagged.filter(F.col("reason").isNull()).select(*READING_COLUMNS)
-    new = accepted.join(store.read().select("id"), "id", "left_anti").withColumn(
-        "reading_month", month_of(F.col("reading_date")))
-    store.append(new)
+    accepted_months = accepted.withColumn("reading_month", month_of(F.col("reading_date")))
+    # A copy has the date of its reading, so only the delivered months can hold it.
+    months = [r[0] for r in accepted_months.select("reading_month").distinct().collect()]
+    held = store.read().filter(F.col("reading_month").isin(months)).select("id")
+    store.append(accepted_months.join(held, "id", "left_anti"))
 
     rejected = flagged.filter(F.col("reason").isNotNull()).select(*READING_COLUMNS, "reason")
     held = quarantine.read().select(*READING_COLUMNS, "reason")

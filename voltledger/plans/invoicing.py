@@ -26,7 +26,6 @@ from pyspark.sql import functions as F
 
 from voltledger.functions.money import NET, narrow_kwh, to_cents, with_vat
 from voltledger.functions.time import is_valid_period
-from voltledger.operators.dimensions import broadcast_small
 from voltledger.operators.filters import ACTIVE
 from voltledger.operators.pricing import (
     ANY_TARIFF,
@@ -165,13 +164,13 @@ def price_requests(
     df = df.join(c, "contract_id", "left")
     if profile.add_vat:
         df = df.join(holders.select(F.col("id").alias("client_id"), "country"), "client_id", "left")
-    t = broadcast_small(tariffs.select(
+    t = tariffs.select(
         F.col("id").alias("tariff_id"), "code", "price_per_kwh", "fixed_monthly", "discount_percentage",
         F.lit(True).alias("_tariff"),
-    ))
+    )
     df = df.join(t, "tariff_id", "left")
     if any(r.uses_spot_price for r in profile.rules):
-        spot = broadcast_small(spot_prices.select(F.col("month").alias("billing_period"), "avg_price"))
+        spot = spot_prices.select(F.col("month").alias("billing_period"), "avg_price")
         df = df.join(spot, "billing_period", "left")
     else:
         df = df.withColumn("avg_price", F.lit(None).cast("decimal(10,6)"))

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from voltledger.functions.tariffs import strategy_family
 from voltledger.functions.time import date_in, month_of
-from voltledger.operators.dimensions import broadcast_small
 from voltledger.operators.filters import active_contracts, trailing_start, year_bounds
 from voltledger.operators.usage import (
     distinct_readings,
@@ -31,7 +30,7 @@ from voltledger.sources.schemas import KWH, KWH_SUM, MONEY_SUM
 def _active_with_holder_and_tariff(contracts: DataFrame, holders: DataFrame, tariffs: DataFrame) -> DataFrame:
     c = active_contracts(contracts).select(F.col("id").alias("contract_id"), "client_id", "tariff_id")
     h = holders.select(F.col("id").alias("client_id"), "full_name")
-    t = broadcast_small(tariffs.select(F.col("id").alias("tariff_id"), "code"))
+    t = tariffs.select(F.col("id").alias("tariff_id"), "code")
     return c.join(h, "client_id", "inner").join(t, "tariff_id", "inner")
 
 
@@ -126,7 +125,7 @@ def tariff_mix_by_country(contracts: DataFrame, holders: DataFrame, tariffs: Dat
     """Active contracts per holder country (as stored) and current tariff family."""
     c = active_contracts(contracts).select("client_id", "tariff_id")
     h = holders.select(F.col("id").alias("client_id"), "country")
-    t = broadcast_small(tariffs.select(F.col("id").alias("tariff_id"), strategy_family(F.col("code")).alias("family")))
+    t = tariffs.select(F.col("id").alias("tariff_id"), strategy_family(F.col("code")).alias("family"))
     return (
         c.join(h, "client_id", "inner").join(t, "tariff_id", "inner")
         .groupBy("country", "family").agg(F.count(F.lit(1)).alias("contracts"))
@@ -185,13 +184,13 @@ def late_readings_for_invoiced_periods(readings: DataFrame, invoices: DataFrame)
         readings.filter(F.col("reading_date").isNotNull() & F.col("created_at").isNotNull())
         .select(F.col("id").alias("reading_id"), "contract_id", month_of(F.col("reading_date")).alias("billing_period"),
                 "kwh_consumed", F.col("created_at").alias("_arrived"))
-        .dropDuplicates(["reading_id", "contract_id", "billing_period", "kwh_consumed", "_arrived"])
     )
     i = invoices.filter(F.col("created_at").isNotNull()).select(
         F.col("id").alias("invoice_id"), "contract_id", "billing_period", F.col("created_at").alias("_invoiced"))
     return (
         r.join(i, ["contract_id", "billing_period"], "inner")
         .filter(F.col("_arrived") > F.col("_invoiced"))
+        .dropDuplicates(["reading_id", "invoice_id", "contract_id", "billing_period", "kwh_consumed", "_arrived"])
         .select("reading_id", "invoice_id", "contract_id", "billing_period", "kwh_consumed")
     )
 
@@ -236,12 +235,12 @@ def suspect_readings(readings: DataFrame, factor: int = 100, floor_kwh: str = "1
     A contract's typical reading is the approximate median of its readings' absolute
     kWh (a bounded sketch per contract, so a contract with a very large share of
     readings needs no sort in one task). It is taken over the readings as delivered:
-    re-sent copies barely move an approximate median, and the readings are then
-    de-duplicated only once, for the rows that are reported. A reading is
+    re-sent copies barely move an approximate median. Only readings beyond
+    ``floor_kwh`` can be reported, so just those are de-duplicated and joined. A reading is
     ``mis_keyed`` when it exceeds ``factor`` times that and ``floor_kwh``;
     ``large_correction`` when it is a negative correction beyond the same bound.
     """
-    distinct = distinct_readings(readings)
+    distinct = distinct_readings(readings.filter(F.abs("kwh_consumed") > F.lit(floor_kwh).cast("decimal(12,3)")))
     delivered = readings.filter(F.col("reading_date").isNotNull() & F.col("kwh_consumed").isNotNull())
     typical = delivered.groupBy("contract_id").agg(
         F.percentile_approx(F.abs(F.col("kwh_consumed")), 0.5, accuracy).alias("typical_kwh"))

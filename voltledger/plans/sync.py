@@ -24,7 +24,6 @@ from pyspark.sql import types as T
 
 from voltledger.functions.json import integer_field, is_object_or_array, string_field, with_parsed
 from voltledger.functions.time import utc_instant
-from voltledger.operators.dimensions import broadcast_small
 from voltledger.operators.filters import ACTIVE
 from voltledger.operators.ids import assign_ids, max_id
 from voltledger.sources.sinks import SYNC_LOG_COLUMNS, append_sync_log, materialise
@@ -96,7 +95,7 @@ def build_sync_payloads(contracts: DataFrame, holders: DataFrame, tariffs: DataF
     Null values are written as JSON null; no key is dropped.
     """
     h = holders.filter(F.col("country") == REGULATOR_COUNTRY).select(F.col("id").alias("client_id"), "fiscal_id")
-    t = broadcast_small(tariffs.select(F.col("id").alias("tariff_id"), "code"))
+    t = tariffs.select(F.col("id").alias("tariff_id"), "code")
     doc = F.struct(
         F.col("fiscal_id").alias("nif"),
         F.col("cups"),

@@ -43,6 +43,30 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 READINGS_STORE_SETTING = "voltledger.readings.store"
 
 
+class StaleReadings(ValueError):
+    """A distinct-readings store that does not hold the readings of the tables in use."""
+
+
+def _source_path(store_dir: str) -> str:
+    return store_dir.rstrip("/") + ".source"
+
+
+def record_readings_source(spark: SparkSession, store_dir: str, root: str, rows: int) -> None:
+    """Notes that the store holds all ``rows`` delivered readings of the tables under ``root``."""
+    (spark.range(1).select(F.lit(root.rstrip("/")).alias("root"), F.lit(rows).cast("long").alias("rows"),
+                           F.current_timestamp().alias("loaded_at"))
+     .write.mode("append").parquet(_source_path(store_dir)))
+
+
+def check_readings_source(spark: SparkSession, store_dir: str, root: str, rows: int) -> None:
+    """Fails unless the store was last loaded from ``root`` when it held ``rows`` readings."""
+    loads = spark.read.schema("root string, rows long, loaded_at timestamp").parquet(_source_path(store_dir))
+    last = loads.orderBy(F.desc("loaded_at")).first()
+    if last is None or (last["root"], last["rows"]) != (root.rstrip("/"), rows):
+        raise StaleReadings(f"{store_dir} does not hold the current readings of {root}; load them with "
+                            "store_distinct_readings")
+
+
 @dataclass
 class Tables:
     """Lazily loaded billing tables under one folder."""
@@ -56,12 +80,14 @@ class Tables:
         """Readings for usage sums: the distinct-readings store when the session names one.
 
         The store holds each reading once, partitioned by month, so usage read from it
-        equals usage from the raw table without its copy-removal shuffle.
+        equals usage from the raw table without its copy-removal shuffle. A store loaded
+        from other tables, or before the latest readings arrived, raises ``StaleReadings``.
         """
         store = self.spark.conf.get(READINGS_STORE_SETTING, None)
         if not store:
             return self.meter_readings
         if "_readings_store" not in self._cache:
+            check_readings_source(self.spark, store, self.root, self.meter_readings.count())
             from voltledger.sources.sinks import DistinctReadingStore
 
             self._cache["_readings_store"] = DistinctReadingStore(self.spark, store).read()

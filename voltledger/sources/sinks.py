@@ -68,7 +68,10 @@ class Store:
         return df.select(*self.schema.fieldNames())
 
     def append(self, rows: DataFrame) -> None:
-        writer = rows.select(*self.schema.fieldNames()).write.mode("append")
+        rows = rows.select(*self.schema.fieldNames())
+        if self.partition_by:  # few files for each partition, large ones split over tasks
+            rows = rows.hint("rebalance", self.partition_by)
+        writer = rows.write.mode("append")
         if self.partition_by:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(self.path)
