@@ -208,7 +208,7 @@ def _encoder(tokens: tuple[bytes, ...]) -> Encoder:
 
 def _encode(batches: Iterator[pa.RecordBatch], tokens: tuple[bytes, ...], pattern: str) -> Iterator[pa.RecordBatch]:
     encoder, split = _encoder(tokens), regex.compile(pattern).findall
-    for batch in slices(batches, limit=2 << 20):
+    for batch in slices(batches):
         pieces: list[str] = []
         ends = []
         for text in batch.column("text").to_pylist():
@@ -238,7 +238,7 @@ def encode_texts(documents: DataFrame, ranks_file: str | None = None, pattern: s
 def _decode(batches: Iterator[pa.RecordBatch], tokens: tuple[bytes, ...]) -> Iterator[pa.RecordBatch]:
     sizes = np.array([len(t) for t in tokens], np.int64)
     starts, flat = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(tokens), np.uint8)
-    for batch in slices(batches, "ids", 4 << 20):
+    for batch in slices(batches, "ids"):
         data, at = text_buffer(batch.column("ids"))
         ids = np.frombuffer(data.tobytes(), "<u4")
         lengths = sizes[ids]
