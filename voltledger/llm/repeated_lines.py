@@ -65,9 +65,9 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS)
     rows = (documents.select(F.struct(*own).alias("doc"), F.col("doc_id").alias("row")).join(passages, "row", "left")
             .withColumn("lines", F.when(F.col("passages").isNotNull(), F.split("doc.text", LINE_START, -1))))
     text, kept = F.col("doc.text"), F.col("kept")
-    return rows.withColumn(
-        "kept", F.when(F.col("lines").isNotNull(), _without(F.col("lines"), F.col("passages"), least_words)),
-    ).select(*[F.coalesce(kept["text"], text).alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in own],
+    cleaned = F.when(F.col("lines").isNotNull(), _without(F.col("lines"), F.col("passages"), least_words))
+    # Exploding one value keeps Spark from working it out again for every column and filter that uses it.
+    return rows.select("doc", F.explode(F.array(cleaned)).alias("kept")).select(*[F.coalesce(kept["text"], text).alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in own],
              F.coalesce(kept["removed"], F.lit(0)).cast("long").alias("removed_words"))
 
 
