@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltledger.llm.byte_pairs import encode_texts
-from voltledger.llm.decontamination import cut_passages, find_benchmark_passages
+from voltledger.llm.decontamination import cut_benchmark_passages
 from voltledger.llm.jobs import read
 from voltledger.llm.near_copies import find_near_copies
 from voltledger.llm.repeated_lines import remove_repeated_lines
@@ -56,7 +56,7 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages they share with benchmark items."""
-    return _restored(cut_passages(find_benchmark_passages(_keyed(docs), read(spark, sf_dir, "benchmark"))), docs)
+    return _restored(cut_benchmark_passages(_keyed(docs), read(spark, sf_dir, "benchmark")), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -7,7 +7,7 @@ import pytest
 
 from tests.llm.support import documents, table
 from voltledger.llm import jobs
-from voltledger.llm.decontamination import cut_passages, find_benchmark_passages
+from voltledger.llm.decontamination import cut_benchmark_passages, find_benchmark_passages
 from voltledger.llm.fm_index import FmIndex
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -67,7 +67,7 @@ def test_odd_rows_and_cutting(spark):
     found = find_benchmark_passages(table(spark, docs), benchmark)
     for row in found.collect():
         assert (row["n_words"], sum(s["end"] - s["start"] for s in row["spans"]), set(row["items"])) == expected(row["text"], items)
-    cut = sorted((r["doc_id"] or 0, r["text"]) for r in cut_passages(found).collect() if r["doc_id"] in (None, 3))
+    cut = sorted((r["doc_id"] or 0, r["text"]) for r in cut_benchmark_passages(table(spark, docs), benchmark).collect() if r["doc_id"] in (None, 3))
     assert cut == [(0, " "), (3, "Before,  ; after"), (3, "Before,  ; after")]
     assert find_benchmark_passages(table(spark, docs), benchmark.limit(0)).filter("size(spans) > 0").count() == 0
     assert find_benchmark_passages(table(spark, []), benchmark).count() == 0

@@ -12,7 +12,6 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +24,7 @@ from voltledger.llm.words import slices, spread, text_buffer
 # How texts are split before merging, as the vocabulary's authors publish it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 WIDTHS = (2, 4, 6, 8, 12, 16, 24, 32, 64)  # columns of the matrices; longer pieces use the heap
-MEMO_PIECES = 300_000  # encoded pieces a task remembers before it starts afresh
+MEMO_PIECES = 200_000  # encoded pieces a task remembers before it starts afresh
 NO_PAIR = np.int32(2**31 - 1)
 _SLOT_BITS = 21
 
@@ -201,13 +200,8 @@ class _Numbering(dict):
         return number
 
 
-@lru_cache(maxsize=2)
-def _encoder(tokens: tuple[bytes, ...]) -> Encoder:
-    return Encoder(tokens)
-
-
 def _encode(batches: Iterator[pa.RecordBatch], tokens: tuple[bytes, ...], pattern: str) -> Iterator[pa.RecordBatch]:
-    encoder, split = _encoder(tokens), regex.compile(pattern).findall
+    encoder, split = Encoder(tokens), regex.compile(pattern).findall
     for batch in slices(batches):
         pieces: list[str] = []
         ends = []

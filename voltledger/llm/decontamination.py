@@ -129,7 +129,8 @@ def _scan(batches: Iterator[pa.RecordBatch], phrases: Phrases, schema: pa.Schema
             pa.array(earlier_items, schema.field("items").type)], schema=schema)
 
 
-def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW,
+                            cut: bool = False) -> DataFrame:
     """Each document with the word ranges that benchmark phrases cover and the items they belong to.
 
     ``documents`` needs ``doc_id`` and ``text``, ``benchmark`` needs ``item_id`` and
@@ -137,7 +138,8 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     ``spans`` (merged word ranges, end exclusive) and ``items``, one row for each input
     row, repeated rows and rows without an id included. A null text has no words and
     matches nothing, as does a null or wordless item; without benchmark rows nothing
-    matches.
+    matches. With ``cut``, only ``doc_id`` and ``text`` are returned, a space in place of
+    each passage.
     """
     id_type, item_type = documents.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType
     schema = _SCHEMA.format(id=id_type.simpleString(), item=item_type.simpleString())
@@ -146,9 +148,15 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
         F.array().cast("array<struct<start:long,end:long>>").alias("spans"),
         F.array().cast(f"array<{item_type.simpleString()}>").alias("items"))
     arrow = _arrow_schema(found)
-    for phrases in _blocks(benchmark, window):
+    texts = found.select("doc_id", "text")
+    arrow_texts, blocks = _arrow_schema(texts), _blocks(benchmark, window)
+    phrases = next(blocks)
+    for following in blocks:
         found = found.mapInArrow(lambda batches, p=phrases: _scan(batches, p, arrow), schema)
-    return found
+        phrases = following
+    if cut:
+        return found.mapInArrow(lambda batches: _cut(_scan(batches, phrases, arrow), arrow_texts), texts.schema)
+    return found.mapInArrow(lambda batches: _scan(batches, phrases, arrow), schema)
 
 
 def _cut(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
@@ -166,11 +174,9 @@ def _cut(batches: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.Re
                                          schema=schema)
 
 
-def cut_passages(found: DataFrame) -> DataFrame:
-    """``doc_id`` and ``text`` of found passages' documents, a space in place of each passage."""
-    rows = found.select("doc_id", "text", "spans")
-    arrow = _arrow_schema(rows.select("doc_id", "text"))
-    return rows.mapInArrow(lambda batches: _cut(batches, arrow), rows.select("doc_id", "text").schema)
+def cut_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
+    """``doc_id`` and ``text`` of every document, a space in place of each passage found."""
+    return find_benchmark_passages(documents, benchmark, window, cut=True)
 
 
 def _arrow_schema(df: DataFrame) -> pa.Schema:
