@@ -97,6 +97,12 @@ def test_vectors_match_all_pairs(spark, monkeypatch):
     assert {tuple(r) for r in find_near_vectors(frame).collect()} == want
 
 
+def test_different_vectors_under_one_id(spark):
+    rows = [(1, [1.0, 0.0]), (2, [1.0, 0.01]), (2, [0.0, 1.0]), (3, [0.01, 1.0]), (4, [-1.0, 0.0])]
+    got = find_near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1, True), (2, 2, 1, False), (2, 2, 1, False), (3, 1, 1, False), (4, 0, 4, True)]
+
+
 def test_odd_vectors(spark):
     nan, inf = float("nan"), float("inf")
     rows = [(1, [1.0, 0.0]), (2, [2.0, 0.0]), (3, None), (4, []), (5, [0.0, 0.0]), (6, [1.0, None]), (7, [nan, 1.0]), (8, [inf, 1.0]),
