@@ -245,10 +245,12 @@ def price_with_rules(spark: SparkSession, tables_dir: str, period: str = BILLING
 
 # --- invoicing -------------------------------------------------------------------------
 
-def _price(t: Tables, requests: DataFrame, invoices: DataFrame, profile: invoicing.Profile, **kw) -> DataFrame:
+def _price(t: Tables, requests: DataFrame, invoices: DataFrame, profile: invoicing.Profile,
+           readings: DataFrame | None = None, **kw) -> DataFrame:
     return invoicing.price_requests(
         requests, contracts=t.contracts, holders=t.holders, tariffs=t.tariffs, invoices=invoices,
-        readings=t.readings, spot_prices=_parse_spot(t.spot_quotes), profile=profile, **kw)
+        readings=t.readings if readings is None else readings, spot_prices=_parse_spot(t.spot_quotes),
+        profile=profile, **kw)
 
 
 @dataclass(frozen=True)
@@ -598,7 +600,8 @@ def stream_invoice_requests(spark: SparkSession, tables_dir: str, as_of: datetim
     base = t.invoices
 
     def price(pairs: DataFrame) -> DataFrame:
-        return _price(t, pairs, base, invoicing.STRATEGY)
+        requested = t.readings.join(pairs.select("contract_id"), "contract_id", "left_semi")
+        return _price(t, pairs, base, invoicing.STRATEGY, requested)
 
     q = _streams.stream_invoice_requests(read_stream(spark, tables_dir, "invoice_requests"), price, base, store,
                                          results, as_of, f"{run}/staging", f"{run}/checkpoint")

@@ -112,6 +112,11 @@ def build_sync_payloads(contracts: DataFrame, holders: DataFrame, tariffs: DataF
     )
 
 
+def payloads_for(requests: DataFrame, payloads: DataFrame) -> DataFrame:
+    """The documents of the requested contracts only; the others are never built."""
+    return payloads.join(requests.select("contract_id"), "contract_id", "left_semi")
+
+
 def eligible_payloads(validated: DataFrame, payloads: DataFrame) -> DataFrame:
     """(request_id, contract_id, payload) of every request answered 200; double clicks keep their row."""
     return validated.filter(F.col("http_status") == ELIGIBLE).select("request_id", "contract_id").join(
@@ -321,7 +326,7 @@ def run_sync(validated: DataFrame, payloads: DataFrame, transport, log_store, ba
     """
     validated = materialise(validated, f"{run_dir}/validated")
     pending = _log_pending(validated.filter(F.col("http_status") == ELIGIBLE), log_store, base_log, as_of)
-    delivered = materialise(_deliver_round(pending, payloads, transport, 1), f"{run_dir}/delivered")
+    delivered = materialise(_deliver_round(pending, payloads_for(pending, payloads), transport, 1), f"{run_dir}/delivered")
     final = final_states(delivered, as_of)
     append_sync_log(final, log_store)
     final = log_store.read().filter(F.col("version") == 1).join(pending.select("id"), "id", "left_semi")
@@ -344,11 +349,12 @@ def run_retry_rounds(validated: DataFrame, payloads: DataFrame, transport, log_s
     """
     open_now = materialise(validated.filter(F.col("http_status") == ELIGIBLE).select(
         "request_id", "requested_at", "contract_id"), f"{run_dir}/eligible")
+    documents = materialise(payloads_for(open_now, payloads), f"{run_dir}/documents")
     closed = []
     round_no = 1
     while (max_rounds is None or round_no <= max_rounds) and open_now.limit(1).count() > 0:
         pending = _log_pending(open_now, log_store, base_log, as_of)
-        delivered = materialise(_deliver_round(pending, payloads, transport, round_no),
+        delivered = materialise(_deliver_round(pending, documents, transport, round_no),
                                 f"{run_dir}/delivered-{round_no}")
         append_sync_log(final_states(delivered, as_of), log_store)
         s = F.col("response_status")

@@ -181,7 +181,8 @@ def stream_sync_requests(requests: DataFrame, validate: Callable[[DataFrame], Da
                              f"{run}/pending")
         append_sync_log(opened, log_store)
         attempts = opened.select("id", "contract_id", "request_id").unionByName(resumed)
-        docs = attempts.join(payloads, "contract_id", "left").withColumn("attempt", F.lit(1))
+        documents = sync_plan.payloads_for(kept, payloads)
+        docs = attempts.join(documents, "contract_id", "left").withColumn("attempt", F.lit(1))
         delivered = materialise(transport.deliver(docs), f"{run}/delivered")
         final = materialise(sync_plan.final_states(delivered, as_of), f"{run}/final")
         append_sync_log(final, log_store)
