@@ -1,9 +1,11 @@
-"""Scores texts for toxicity with one Kneser-Ney model of toxic and one of ordinary texts.
-
-Both models predict each character from the three before it. What only one of them has
-seen often tells them apart; where a model knows little, it backs off to continuation
-counts that both share, so that rare expressions do not count against either. Characters
-are reduced to a small alphabet, which bounds the models whatever the corpus.
+"""Scores texts for toxicity with Kneser-Ney models of toxic and of ordinary texts.
+
+One pair of models predicts each character from the three before it, another from its
+whole word up to there, so that a word built from common syllables can still be a sign.
+What only one of a pair has seen often tells them apart; where a model knows little, it
+backs off to counts that both share, so that rare expressions do not count against
+either. Characters are reduced to a small alphabet and beginnings of words are hashed,
+which bounds the models whatever the corpus.
 """
 
 from __future__ import annotations
@@ -16,12 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.llm.words import WORD_BYTES, slices, text_buffer
+from voltledger.llm.words import WORD_BYTES, mix, prefix_hashes, slices, text_buffer
 
 ORDER, SYMBOLS = 4, 48
+SEQUENCES = SYMBOLS ** ORDER
+BEGINNING_BITS = 21
+BEGINNINGS = 1 << BEGINNING_BITS  # buckets of word beginnings; one more number stands for the empty beginning
+SHARED_WEIGHT = 100  # of what both word models share, in occurrences of a beginning
 SAMPLE_ROWS = 20_000  # labelled documents of either class that the models are fitted on
 CHECK_ROWS = 5_000  # further ones of either class that calibrate the score
 PASSAGES = (8, 24)  # lengths of the passages whose worst counts, in characters
+TOP_WORDS = (1, 3, 8)  # numbers of most telling words whose mean counts
+FEATURES = 1 + len(PASSAGES) + len(TOP_WORDS)
 HELD_OUT_FOLD, FOLDS = 0, 5
 
 
@@ -67,15 +75,45 @@ def character_grams(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return grams, before + pad * np.arange(len(before))
 
 
+def word_beginnings(column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The bucket of every beginning of every word, from its first character to the whole word with its end.
+
+    Also the bucket of the beginning one character shorter, where each word begins among
+    them, and the first word of each text.
+    """
+    hashes, words, first = prefix_hashes(*text_buffer(column))
+    own = (mix(hashes) >> np.uint64(64 - BEGINNING_BITS)).astype(np.int64)
+    shorter = np.concatenate([[BEGINNINGS], own[:-1]])[:len(own)]
+    shorter[words] = BEGINNINGS
+    return own, shorter, words, first
+
+
 @dataclass
 class ToxicityModel:
-    """Log-likelihood ratio of each four-character sequence, and how features become a score."""
+    """Log-likelihood ratios of four-character sequences and of word beginnings, and how features become a score."""
 
     ratios: np.ndarray
+    word_ratios: np.ndarray
     weights: np.ndarray
 
     def features(self, column: pa.Array) -> np.ndarray:
-        """For each text, its mean ratio and the highest mean of a passage of each length."""
+        """For each text, its mean ratio, the highest mean of a passage of each length, and the most telling words."""
+        return np.column_stack([self._passages(column), self._words(column)])
+
+    def _words(self, column: pa.Array) -> np.ndarray:
+        own, _, words, first = word_beginnings(column)
+        out = np.zeros((len(column), len(TOP_WORDS)))
+        if not len(words):
+            return out
+        ratio = np.maximum(np.add.reduceat(self.word_ratios[own].astype(np.float64), words), 0)
+        text = np.repeat(np.arange(len(column)), np.diff(first))
+        ratio = ratio[np.lexsort((-ratio, text))]
+        rank = np.arange(len(ratio)) - first[text]
+        for i, top in enumerate(TOP_WORDS):
+            out[:, i] = np.bincount(text, weights=ratio * (rank < top), minlength=len(column)) / top
+        return out
+
+    def _passages(self, column: pa.Array) -> np.ndarray:
         grams, first = character_grams(column)
         ratio = self.ratios[grams].astype(np.float64)
         sums = np.concatenate([[0.0], np.cumsum(ratio)])
@@ -126,6 +164,20 @@ def log_ratios(counts: np.ndarray) -> np.ndarray:
     return (toxic - ordinary).ravel()
 
 
+def word_log_ratios(counts: np.ndarray, shorter: np.ndarray) -> np.ndarray:
+    """Log-likelihood ratios of word beginnings, given the beginning one character ``shorter``.
+
+    From counts of (class, beginning). A beginning that neither class has says nothing.
+    """
+    def next_to(n: np.ndarray) -> np.ndarray:
+        return np.bincount(shorter, weights=n, minlength=BEGINNINGS + 1)[shorter]
+
+    both = counts.sum(axis=0)
+    shared = (both + 0.5) / (next_to(both) + 0.5 * SYMBOLS)
+    ordinary, toxic = (np.log((n + SHARED_WEIGHT * shared) / (next_to(n) + SHARED_WEIGHT)) for n in counts)
+    return np.where(both > 0, toxic - ordinary, 0).astype(np.float32)
+
+
 def fit_scores(features: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> np.ndarray:
     """Weights of a logistic regression, by Newton's method with a small penalty."""
     centre, scale = features.mean(axis=0), features.std(axis=0) + 1e-9
@@ -145,16 +197,25 @@ def fit_scores(features: np.ndarray, toxic: np.ndarray, weight: np.ndarray) -> n
 
 
 def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    counts = np.zeros((2, SYMBOLS ** ORDER), np.int32)
+    """Counts by class of sequences and, numbered after them, of word beginnings with the beginning one shorter."""
+    counts = np.zeros((2, SEQUENCES + BEGINNINGS), np.int32)
+    shorter = np.full(BEGINNINGS, -1, np.int32)
     for batch in slices(batches):
         toxic = batch.column("toxic").to_numpy(zero_copy_only=False)
         for kind in (0, 1):
             rows = pa.array(np.flatnonzero(toxic == kind))
             if len(rows):
-                number, times = np.unique(character_grams(batch.column("text").take(rows))[0], return_counts=True)
+                texts = batch.column("text").take(rows)
+                own, before, _, _ = word_beginnings(texts)
+                shorter[own] = before
+                number, times = np.unique(np.concatenate([character_grams(texts)[0], own + SEQUENCES]), return_counts=True)
                 counts[kind, number] += times
-    number = np.flatnonzero(counts)
-    yield pa.RecordBatch.from_arrays([pa.array(number), pa.array(counts.ravel()[number], pa.int64())], ["gram", "n"])
+    for kind in (0, 1):
+        number = np.flatnonzero(counts[kind])
+        before = np.concatenate([np.full(SEQUENCES, -1, np.int32), shorter])[number]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(number + kind * counts.shape[1]), pa.array(counts[kind, number], pa.int64()), pa.array(before, pa.int32())],
+            ["gram", "n", "shorter"])
 
 
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
@@ -170,17 +231,22 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
              .distinct())
     shares = {(r["toxic"], r["check"]): r["n"] for r in known.groupBy("toxic", "check").agg(F.count("*").alias("n")).collect()}
     if {toxic for toxic, _ in shares} != {0, 1}:
-        return ToxicityModel(np.zeros(SYMBOLS ** ORDER, np.float32), np.array([-50.0] + [0.0] * (1 + len(PASSAGES))))
+        return ToxicityModel(np.zeros(SEQUENCES, np.float32), np.zeros(BEGINNINGS, np.float32), np.array([-50.0] + [0.0] * FEATURES))
     order = F.xxhash64("doc_id")
     parts = [known.filter((F.col("toxic") == toxic) & (F.col("check") == check)).orderBy(order, "doc_id")
              .limit(CHECK_ROWS if check else SAMPLE_ROWS) for toxic in (0, 1) for check in (False, True)]
     chosen = F.broadcast(parts[0].union(parts[1]).union(parts[2]).union(parts[3]))  # bounded by the limits
     texts = documents.select("doc_id", "text").join(chosen, "doc_id")
-    rows = (texts.filter("not check").select("text", "toxic").mapInArrow(_counts, "gram long, n long")
-            .groupBy("gram").agg(F.sum("n").alias("n")).toArrow())  # bounded by the alphabet
-    counts = np.zeros(2 * SYMBOLS ** ORDER, np.int64)
-    counts[rows.column("gram").to_numpy()] = rows.column("n").to_numpy()
-    model = ToxicityModel(log_ratios(counts), np.zeros(2 + len(PASSAGES)))
+    rows = (texts.filter("not check").select("text", "toxic").mapInArrow(_counts, "gram long, n long, shorter int")
+            .groupBy("gram").agg(F.sum("n").alias("n"), F.max("shorter").alias("shorter")).toArrow())  # bounded by the alphabet and the buckets
+    number = rows.column("gram").to_numpy()
+    counts = np.zeros(2 * (SEQUENCES + BEGINNINGS), np.int64)
+    counts[number] = rows.column("n").to_numpy()
+    counts = counts.reshape(2, -1)
+    place, before = number % counts.shape[1] - SEQUENCES, rows.column("shorter").to_numpy()
+    shorter = np.full(BEGINNINGS, BEGINNINGS)
+    shorter[place[place >= 0]] = before[place >= 0]
+    model = ToxicityModel(log_ratios(counts[:, :SEQUENCES]), word_log_ratios(counts[:, SEQUENCES:], shorter), np.zeros(1 + FEATURES))
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches):

@@ -104,6 +104,27 @@ def split_words(data: np.ndarray, at: np.ndarray) -> Words:
     return Words(mix(hashes), starts, ends, np.searchsorted(starts, at))
 
 
+def prefix_hashes(data: np.ndarray, at: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One hash for every beginning of every word, the last one including the word's end.
+
+    Also where each word begins among them, and the first word of each text.
+    """
+    low = WORD_BYTES[data]
+    inside = low != 0
+    begins, ends = inside.copy(), np.zeros(len(data), bool)
+    begins[1:] &= ~inside[:-1]
+    ends[1:] = inside[:-1] & ~inside[1:]
+    edges = at[:-1][at[:-1] < len(data)]
+    begins[edges], ends[edges] = inside[edges], False
+    kept = np.flatnonzero(inside | ends)
+    begins = begins[kept]
+    words, word = np.flatnonzero(begins), np.cumsum(begins) - 1
+    sums = np.zeros(len(kept) + 1, np.uint64)
+    np.cumsum(np.maximum(low[kept], 1) * _powers_of(_BASE, len(kept)), out=sums[1:])
+    hashes = (sums[1:] - sums[words][word]) * _powers_of(_BASE_INVERSE, len(kept))[words][word]
+    return hashes, words, np.searchsorted(kept[words], at)
+
+
 def combine(hashes: np.ndarray, width: int) -> np.ndarray:
     """One hash for each ``width`` consecutive values; empty if there are fewer."""
     n = len(hashes) - width + 1
