@@ -31,8 +31,22 @@ def test_odd_pages(spark):
     write_archives(spark.createDataFrame([(*p, "z") for p in pages], "page_id long, url string, html string, digest string"), folder)
     records = read_archives(spark, folder)
     assert {tuple(r) for r in archive_digests(records).collect()} == expected([(p, h or "") for p, _, h in pages])
-    payloads = {r["record_id"]: r["payload"] for r in records.collect()}
-    assert bytes(payloads["urn:page:9"]).decode() == long + "!" and payloads["urn:page:8"] is None
+    payloads = {r["page_id"]: r["payload"] for r in records.collect()}
+    assert bytes(payloads["9"]).decode() == long + "!" and payloads["8"] is None
+
+
+def test_repeated_and_unnamed_long_pages(spark):
+    long, other = "<p>long</p>" * 10_000, "<p>other</p>" * 10_000
+    rows = [(1, "u", long), (1, "u", long), (1, "u", other), (None, "u", long), (None, "v", other + "!"), (None, "v", None)]
+    folder = new_run_dir(spark, "t")
+    write_archives(spark.createDataFrame(rows, "page_id long, url string, html string"), folder)
+    records = read_archives(spark, folder)
+    got = sorted(((r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in archive_digests(records).collect()), key=str)
+    assert got == sorted([(1, len(long), "response", None), (1, len(long), "revisit", 1), (1, len(other), "response", None),
+                          (None, len(long), "revisit", 1), (None, len(other) + 1, "response", None), (None, 0, "response", None)], key=str)
+    found = {r["record_id"]: r for r in records.collect()}
+    assert len(found) == len(rows)
+    assert all(bytes(found[r["refers_to"]]["payload"]).decode() == long for r in found.values() if r["type"] == "revisit")
 
 
 def test_no_pages(spark):

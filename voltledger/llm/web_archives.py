@@ -16,19 +16,23 @@ import gzip
 import hashlib
 from collections.abc import Iterator
 from datetime import datetime, timezone
+from urllib.parse import quote, unquote
+from uuid import uuid4
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from voltledger.session import new_run_dir
+from voltledger.sources.sinks import materialise
+
 SEGMENT_BYTES = 32 << 10  # of a response in one record
 CHUNK_BYTES = 4 << 10
 RECORDS_PER_FILE = 1000
 REVISIT_BYTES = 100  # smaller payloads are stored again
-_ID = "urn:page:"
 _RECORD = ("record_id string, type string, uri string, refers_to string, payload binary, payload_bytes long, "
-           "payload_digest string")
-_SEGMENT = "origin string, number int, total long, uri string, digest string, block binary"
+           "payload_digest string, page_id string, refers_to_page string")
+_SEGMENT = "origin string, number int, total long, uri string, digest string, page_id string, block binary"
 
 
 class DamagedArchive(ValueError):
@@ -63,18 +67,24 @@ def _record(fields: dict[str, object], block: bytes) -> bytes:
     return f"WARC/1.1\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block
 
 
+def _page(value: object) -> str | None:
+    """A page id as the value of a header; a missing one has no header."""
+    return None if value is None else quote(str(value), safe="")
+
+
 def _records(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.RecordBatch]:
     http = "application/http; msgtype=response"
     for batch in batches:
         out: list[bytes] = []
-        for page, url, html, digest, first in zip(*(batch.column(c).to_pylist() for c in range(5)), strict=True):
+        for record, page, url, html, digest, first in zip(*(batch.column(c).to_pylist() for c in range(6)), strict=True):
             # A line break in an address would end its header line.
             url = None if url is None else "".join(url.splitlines())
-            own = {"WARC-Type": "response", "WARC-Record-ID": f"<{_ID}{page}>", "WARC-Date": date,
-                   "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha256:{digest}", "Content-Type": http}
+            own = {"WARC-Type": "response", "WARC-Record-ID": f"<urn:uuid:{record}>", "WARC-Date": date,
+                   "Page-ID": _page(page), "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha256:{digest}", "Content-Type": http}
             payload = (html or "").encode()
             if first is not None:
-                own |= {"WARC-Type": "revisit", "WARC-Refers-To": f"<{_ID}{first}>",
+                own |= {"WARC-Type": "revisit", "WARC-Refers-To": f"<urn:uuid:{first['record']}>",
+                        "Refers-To-Page-ID": _page(first["page_id"]),
                         "WARC-Profile": "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"}
                 out.append(_record(own, b"HTTP/1.1 200 OK\r\nContent-Length: %d\r\n\r\n" % len(payload)))
                 continue
@@ -87,8 +97,8 @@ def _records(batches: Iterator[pa.RecordBatch], date: str) -> Iterator[pa.Record
             out.append(_record(own | {"WARC-Segment-Number": 1}, pieces[0]))
             for number, piece in enumerate(pieces[1:], 2):
                 out.append(_record({
-                    "WARC-Type": "continuation", "WARC-Record-ID": f"<{_ID}{page}:{number}>", "WARC-Date": date,
-                    "WARC-Segment-Origin-ID": f"<{_ID}{page}>", "WARC-Segment-Number": number,
+                    "WARC-Type": "continuation", "WARC-Record-ID": f"<urn:uuid:{uuid4()}>", "WARC-Date": date,
+                    "WARC-Segment-Origin-ID": f"<urn:uuid:{record}>", "WARC-Segment-Number": number,
                     "WARC-Segment-Total-Length": len(block) if number == len(pieces) else None}, piece))
         yield pa.RecordBatch.from_arrays([pa.array(out, pa.binary())], ["value"])
 
@@ -98,14 +108,19 @@ def write_archives(pages: DataFrame, path: str, captured: datetime | None = None
 
     The payload is the page's HTML in UTF-8, a null one empty. Of equal payloads of at
     least 100 bytes, the page with the smallest id is stored and the others revisit it.
-    Page ids must be given and unique; other columns are ignored.
+    Repeated rows and rows without a page id each have a record; other columns are ignored.
     """
     date = (captured or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
-    own = pages.select("page_id", "url", "html", F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
+    # Stored, so that revisits refer to the ids that are written.
+    own = materialise(
+        pages.select(F.expr("uuid()").alias("record"), "page_id", "url", "html",
+                     F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest")), new_run_dir(pages.sparkSession, "pages"))
+    place = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "record")
     repeated = (own.filter(F.octet_length("html") >= REVISIT_BYTES).groupBy("digest")
-                .agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
+                .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
     marked = own.join(repeated, "digest", "left").select(
-        "page_id", "url", "html", "digest", F.when(F.col("first") != F.col("page_id"), F.col("first")).alias("first"))
+        "record", "page_id", "url", "html", "digest",
+        F.when(F.col("first.record") != F.col("record"), F.col("first")).alias("first"))
     (marked.mapInArrow(lambda batches: _records(batches, date), "value binary")
      .select(F.col("value").cast("string"))
      .write.option("lineSep", "\r\n\r\n").option("compression", "gzip")
@@ -138,7 +153,9 @@ def _response(fields: dict[str, str], block: bytes) -> dict:
     row = {"record_id": fields["warc-record-id"].strip("<>"), "type": fields["warc-type"],
            "uri": fields.get("warc-target-uri"), "refers_to": fields.get("warc-refers-to", "").strip("<>") or None,
            "payload": None, "payload_bytes": int(http.get("content-length", 0)),
-           "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha256:") or None}
+           "payload_digest": fields.get("warc-payload-digest", "").removeprefix("sha256:") or None,
+           **{column: unquote(fields[name]) if fields.get(name) is not None else None
+              for column, name in (("page_id", "page-id"), ("refers_to_page", "refers-to-page-id"))}}
     if fields["warc-type"] == "response":
         payload = unchunked(body) if http.get("transfer-encoding", "").lower() == "chunked" else body
         if row["payload_digest"] not in (None, hashlib.sha256(payload).hexdigest()):
@@ -160,7 +177,7 @@ def _segments(files: Iterator[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa
         rows = [{"origin": fields.get("warc-segment-origin-id", fields["warc-record-id"]).strip("<>"),
                  "number": int(fields["warc-segment-number"]), "uri": fields.get("warc-target-uri"),
                  "total": int(fields["warc-segment-total-length"]) if "warc-segment-total-length" in fields else None,
-                 "digest": fields.get("warc-payload-digest"), "block": block}
+                 "digest": fields.get("warc-payload-digest"), "page_id": fields.get("page-id"), "block": block}
                 for fields, block in records_in(file) if "warc-segment-number" in fields]
         yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
@@ -178,7 +195,7 @@ def _assembled(segments: pa.Table, schema: pa.Schema) -> pa.Table:
     if [r["number"] for r in rows] != list(range(1, len(rows) + 1)) or rows[-1]["total"] != len(block):
         raise DamagedArchive(f"{rows[0]['origin']} lacks segments")
     fields = {"warc-record-id": rows[0]["origin"], "warc-type": "response", "warc-target-uri": rows[0]["uri"],
-              "warc-payload-digest": rows[0]["digest"] or ""}
+              "warc-payload-digest": rows[0]["digest"] or "", "page-id": rows[0]["page_id"]}
     return pa.Table.from_pylist([_response(fields, block)], schema=schema)
 
 
@@ -202,8 +219,5 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
 
 def archive_digests(records: DataFrame, id_type: str = "bigint") -> DataFrame:
     """Size, digest and record type of each archived page, and the page a revisit refers to."""
-    def page(column: str) -> Column:
-        return F.substring(column, len(_ID) + 1, 100).cast(id_type)
-
-    return records.select(page("record_id").alias("page_id"), "payload_bytes", "payload_digest",
-                          F.col("type").alias("record_type"), page("refers_to").alias("refers_to"))
+    return records.select(F.col("page_id").cast(id_type).alias("page_id"), "payload_bytes", "payload_digest",
+                          F.col("type").alias("record_type"), F.col("refers_to_page").cast(id_type).alias("refers_to"))
