@@ -73,6 +73,23 @@ def test_odd_rows(spark):
     assert sorted(map(tuple, twice)) == [(1, 1, 1), (1, 1, 1), (2, 2, 0)]
 
 
+def test_near_copies_whose_rows_repeat(spark):
+    rng = random.Random(8)
+    rows = []
+    for i in range(4):
+        text = sentence(rng, 100)
+        rows += [(2 * i, text), (2 * i + 1, text + " more")] * 2
+    got = sorted(tuple(r) for r in find_near_copies(table(spark, rows)).collect())
+    assert got == sorted((i, i - i % 2, 3) for i, _ in rows)
+
+
+def test_different_texts_under_one_id(spark):
+    rng = random.Random(9)
+    one, two = sentence(rng, 100), sentence(rng, 100)
+    got = find_near_copies(table(spark, [(3, one), (3, two), (1, one + " more"), (2, two + " more")])).collect()
+    assert sorted(map(tuple, got)) == [(1, 1, 1), (2, 2, 1), (3, 1, 1), (3, 2, 1)]
+
+
 def test_prefix_is_as_long_as_the_recall_allows():
     length = prefix_length(0.8, 0.9999, 24, 8)
     assert 1 - (1 - 0.8 ** length) ** 24 >= 0.9999 > 1 - (1 - 0.8 ** (length + 1)) ** 24

@@ -73,6 +73,12 @@ def forest_nodes(hashes: np.ndarray, first: np.ndarray, trees: int, length: int)
     return (nodes >> np.uint64(64 - _TREE_BITS)) | (np.arange(trees, dtype=np.uint64) << np.uint64(_TREE_BITS))
 
 
+def _prints(hashes: np.ndarray, first: np.ndarray) -> pa.Array:
+    """One value for each text, equal where the shingles are."""
+    return pa.array([hashlib.blake2b(hashes[a:b].tobytes(), digest_size=16).digest()
+                     for a, b in zip(first[:-1], first[1:], strict=True)], pa.binary())
+
+
 def _sketch(batches: Iterator[pa.RecordBatch], size: int, trees: int, length: int) -> Iterator[pa.RecordBatch]:
     for batch in slices(batches):
         hashes, first = shingle_hashes(batch.column("text"), size)
@@ -80,10 +86,8 @@ def _sketch(batches: Iterator[pa.RecordBatch], size: int, trees: int, length: in
         nodes = np.zeros((batch.num_rows, trees), np.int64)
         if len(some):
             nodes[some] = forest_nodes(hashes, np.append(first[some], len(hashes)), trees, length).view(np.int64)
-        prints = [hashlib.blake2b(hashes[a:b].tobytes(), digest_size=16).digest()
-                  for a, b in zip(first[:-1], first[1:], strict=True)]
         yield pa.RecordBatch.from_arrays([
-            batch.column("id"), pa.array(prints, pa.binary()), pa.array(np.diff(first), pa.int64()),
+            batch.column("id"), _prints(hashes, first), pa.array(np.diff(first), pa.int64()),
             pa.ListArray.from_arrays(np.arange(0, nodes.size + 1, trees, dtype=np.int32), nodes.ravel())],
             ["id", "print", "shingles", "nodes"])
 
@@ -93,7 +97,7 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.RecordBat
         hashes, first = shingle_hashes(batch.column("text"), size)
         raw = pa.LargeBinaryArray.from_buffers(pa.large_binary(), batch.num_rows, [
             None, pa.py_buffer((first * 8).astype(np.int64)), pa.py_buffer(hashes)])
-        yield pa.RecordBatch.from_arrays([batch.column("id"), raw.cast(pa.binary())], ["id", "hashes"])
+        yield pa.RecordBatch.from_arrays([_prints(hashes, first), raw.cast(pa.binary())], ["print", "hashes"])
 
 
 def _compare(rows: pa.Table, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -135,7 +139,8 @@ def find_near_copies(documents: DataFrame, threshold: float = THRESHOLD, words:
     document's own included. ``documents`` needs ``doc_id`` (a whole number) and
     ``text``; other columns are ignored. Texts without words, null ones included, are
     copies of each other; a text of fewer than ``words`` words is one shingle. Repeated
-    rows each count and are returned. Rows without an id link with nothing and have no
+    rows each count and are returned; different texts under one id link each on its own.
+    Rows without an id link with nothing and have no
     class. An empty table gives an empty result.
     """
     spark, length = documents.sparkSession, prefix_length(threshold, recall)
@@ -145,24 +150,29 @@ def find_near_copies(documents: DataFrame, threshold: float = THRESHOLD, words:
         texts.mapInArrow(lambda b: _sketch(b, words, TREES, length),
                          "id long, print binary, shingles long, nodes array<long>"), f"{folder}/sketches")
     copies = materialise(sketches.filter("id is not null").groupBy("print").agg(
-        F.min("id").alias("id"), F.count(F.lit(1)).alias("copies")), f"{folder}/copies")
-    nodes = (sketches.filter("shingles > 0").join(copies, ["id", "print"])
-             .select("id", "copies", "nodes"))
-    nodes = materialise(nodes, f"{folder}/nodes")
+        F.min("id").alias("doc"), F.count(F.lit(1)).alias("copies"), F.any_value("shingles").alias("shingles"),
+        F.any_value("nodes").alias("nodes")).withColumn("id", F.xxhash64("print")), f"{folder}/copies")
+    # From here on, ``id`` stands for a set of shingles, however many rows have it.
+    nodes = copies.filter("shingles > 0").select("id", "doc", "copies", "nodes")
     placed = nodes.select("id", F.explode("nodes").alias("bucket"))
     # Nodes with the same members in several trees are compared once, in the first of them.
     shared = (placed.groupBy("bucket").agg(F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("id")).alias("members"))
               .filter("n > 1").groupBy("n", "members").agg(F.min("bucket").alias("bucket")).drop("members"))
     cells = materialise(into_cells(placed.join(shared, "bucket"), CELL_ROWS), f"{folder}/cells")
-    sets = (texts.join(cells.select("id").distinct().hint("shuffle_hash"), "id", "left_semi")
-            .mapInArrow(lambda b: _sets(b, words), "id long, hashes binary"))
-    described = sets.join(nodes, "id")
+    wanted = nodes.join(cells.select("id").distinct(), "id", "left_semi").select(F.col("doc").alias("id")).distinct()
+    sets = (texts.join(wanted.hint("shuffle_hash"), "id", "left_semi")
+            .mapInArrow(lambda b: _sets(b, words), "print binary, hashes binary")
+            .groupBy(F.xxhash64("print").alias("id")).agg(F.any_value("hashes").alias("hashes")))
+    described = sets.join(nodes.drop("doc"), "id")
     links = materialise(compare_cells(cells.join(described, "id"), lambda rows: _compare(rows, threshold)),
                         f"{folder}/links")
-    found = materialise(
-        copies.join(classes(links, "near-copy-classes"), "id", "left").select(
-            "print", F.coalesce("root", "id").alias("class_id"),
-            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), f"{folder}/classes")
+    rooted = materialise(
+        copies.drop("nodes").join(classes(links, "near-copy-classes"), "id", "left").select(
+            "print", "doc", F.coalesce("root", "id").alias("root"),
+            (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links")), f"{folder}/roots")
+    # Stored, so that Spark can split the join where a class is very large.
+    least = materialise(rooted.groupBy("root").agg(F.min("doc").alias("class_id")), f"{folder}/least")
+    found = materialise(rooted.join(least, "root").select("print", "class_id", "n_links"), f"{folder}/classes")
     return (sketches.select("id", F.when(F.col("id").isNotNull(), F.col("print")).alias("print"))
             .join(found, "print", "left")
             .select(F.col("id").alias("doc_id"), "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links")))
