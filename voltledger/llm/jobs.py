@@ -11,13 +11,16 @@ from pyspark.sql import functions as F
 
 from voltledger.llm import secret_scan
 from voltledger.llm.byte_pairs import decode_ids, encode_texts, token_digests
+from voltledger.llm.collocations import find_collocations
 from voltledger.llm.decontamination import find_benchmark_passages
 from voltledger.llm.language_model import fit_language_model, score_likelihood
 from voltledger.llm.near_copies import find_near_copies
+from voltledger.llm.nearest_vectors import find_nearest
 from voltledger.llm.repeated_lines import remove_repeated_lines
 from voltledger.llm.toxicity import HELD_OUT_FOLD, fit_toxicity, fold, score_toxicity
 from voltledger.llm.vector_copies import find_near_vectors
 from voltledger.llm.web_archives import archive_digests, read_archives, write_archives
+from voltledger.llm.whitening import whitened_components
 from voltledger.session import new_run_dir
 from voltledger.sources.readers import table_path
 
@@ -80,3 +83,20 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     scored = score_toxicity(documents, fit_toxicity(documents, read(spark, tables_dir, "labels")))
     return scored.select("doc_id", (fold(F.col("doc_id")) == HELD_OUT_FOLD).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def whitened_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first components of every embedding, whitened."""
+    found = whitened_components(read(spark, tables_dir, "embeddings"))
+    return found.withColumn("deviation", F.col("deviation").try_cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The nearest neighbours of every fiftieth embedding among all others."""
+    embeddings = read(spark, tables_dir, "embeddings")
+    return find_nearest(embeddings, embeddings.filter("vec_id % 50 = 0"))
+
+
+def collocations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The phrases of each language whose words stick together most."""
+    return find_collocations(read(spark, tables_dir, "documents"))

@@ -86,9 +86,9 @@ class Words:
         return np.diff(self.first)
 
 
-def split_words(data: np.ndarray, at: np.ndarray) -> Words:
-    """All words of the texts in ``data``; a word never spans two texts."""
-    low = WORD_BYTES[data]
+def split_words(data: np.ndarray, at: np.ndarray, word_bytes: np.ndarray = WORD_BYTES) -> Words:
+    """All words of the texts in ``data``, of bytes that ``word_bytes`` maps to other than 0; a word never spans two texts."""
+    low = word_bytes[data]
     inside = low != 0
     begins, stops = inside.copy(), inside.copy()
     begins[1:] &= ~inside[:-1]
