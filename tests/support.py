@@ -11,7 +11,7 @@ from pathlib import Path
 import duckdb
 
 PACKAGE = Path(__file__).resolve().parent.parent / "voltledger"
-TABLES = ("holders", "tariffs", "contracts", "meter_readings", "invoices", "invoice_requests", "spot_quotes",
+TABLES = ("holders", "tariffs", "contracts", "meter_readings", "invoices", "payments", "invoice_requests", "spot_quotes",
           "sync_requests", "sync_responses", "sync_log")
 JSON_COLUMNS = {"payload", "response_payload"}
 

@@ -44,3 +44,14 @@ def test_pricing_runs_without_python(spark, small):
 def test_tariffs_are_broadcast(spark, small):
     plan = _plan(jobs.contract_details(spark, small))
     assert "BroadcastExchange" in plan
+
+
+def test_reference_checks_leave_readings_where_they_are(spark, data_root):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "64k")  # contracts and readings are both larger
+    try:
+        df = jobs.check_foreign_keys(spark, os.path.join(data_root, "sf0.1"))
+        plan = df._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" not in plan and "hashpartitioning(contract_id" not in plan
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)

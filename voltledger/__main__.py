@@ -4,6 +4,7 @@
 
 ``--as-of`` is the run time (ISO format) and ``--store`` the lasting store the job adds to;
 a nightly job needs both, so that each run bills only what is still due.
+Intermediate results are removed once the output is written.
 The session comes from the environment (``spark-submit`` settings) or a local one.
 """
 
@@ -14,7 +15,7 @@ import inspect
 from datetime import datetime
 
 from voltledger import jobs
-from voltledger.session import local_session
+from voltledger.session import local_session, temporary_runs
 from voltledger.sources.sinks import InvoiceStore, SyncLogStore
 
 
@@ -61,8 +62,9 @@ def main(argv: list[str] | None = None) -> None:
         options = job_options(spark, names[args.job], args.as_of, args.store)
     except ValueError as wrong:
         parser.error(f"{args.job} {wrong}")
-    result = names[args.job](spark, args.tables_dir, **options)
-    result.write.mode("errorifexists").format(args.format).save(args.output_dir)
+    with temporary_runs(spark):
+        result = names[args.job](spark, args.tables_dir, **options)
+        result.write.mode("errorifexists").format(args.format).save(args.output_dir)
 
 
 if __name__ == "__main__":

@@ -3,22 +3,24 @@
 Every job takes ``(spark, tables_dir)`` plus keyword run parameters. The defaults
 are the run clock of the bundled snapshot (billing at 2026-03-15 12:00 local time,
 regulator sync at 2026-03-15 00:00 UTC); a scheduler passes its own ``as_of``.
-Jobs that store rows (invoices, sync log states, findings) write under a fresh run
-folder in the session's work root unless given a store, and return what they
-stored or decided, read back from the written files.
+Jobs that store rows (invoices, sync log states) write to a fresh store in the session's
+work root unless given one, and return what they stored or decided, read back from
+files in a run folder. Wrap a job and the use of its result in
+:func:`voltledger.session.temporary_runs` to have that folder removed afterwards.
 
 Run one from the command line with ``python -m voltledger <job> <tables_dir>``.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from voltledger.functions.time import periods_between, previous_period
+from voltledger.functions.time import periods_between, previous_period, wall_clock
 from voltledger.operators import checks as _checks
 from voltledger.operators import filters, joins, usage
 from voltledger.operators.ids import assign_ids as _assign_ids
@@ -27,9 +29,9 @@ from voltledger.operators.pricing import STRATEGY_RULES, TIME_OF_USE
 from voltledger.operators.pricing import classify_tariffs as _classify
 from voltledger.operators.pricing import compute_vat as _compute_vat
 from voltledger.plans import ingest as _ingest
-from voltledger.plans import invoicing, pricing, reports
+from voltledger.plans import clients, corrections, forecasts, invoicing, pricing, receivables, reports
 from voltledger.plans import sync as _sync
-from voltledger.session import new_run_dir
+from voltledger.session import new_run_dir, new_store_dir, temporary_runs
 from voltledger.sources import readers
 from voltledger.sources.readers import Tables, read_stream
 from voltledger.sources.schemas import BILLING_TABLES
@@ -43,6 +45,7 @@ from voltledger.streaming import streams as _streams
 BILLING_AS_OF = datetime(2026, 3, 15, 12, 0, 0)
 SYNC_AS_OF = datetime(2026, 3, 15, 0, 0, 0, tzinfo=timezone.utc)
 BILLING_PERIOD = "2026-02"
+NIGHTS = (datetime(2026, 3, 15, 3), datetime(2026, 3, 16, 3), datetime(2026, 4, 1, 3))
 BACKFILL_FIRST, BACKFILL_LAST = "2024-10", "2026-02"
 TRAILING_MONTHS = 6
 COUNTRIES = ("ES", "PT")
@@ -266,7 +269,7 @@ def _bill_and_store(spark: SparkSession, t: Tables, name: str, requests_of, prof
                     as_of: datetime, store: InvoiceStore | None, run: str | None = None, **kw) -> BillingRun:
     """Prices requests against stored invoices and stores the drafts once."""
     run = run or new_run_dir(spark, name)
-    store = store or InvoiceStore(spark, f"{run}/invoice_store")
+    store = store or InvoiceStore(spark, new_store_dir(spark, "invoices"))
     invoices = store.with_base(t.invoices)
     results = materialise(_price(t, requests_of(invoices), invoices, profile, **kw), f"{run}/results")
     created = _append(results, invoices, store, as_of)
@@ -320,20 +323,36 @@ def run_monthly_billing(spark: SparkSession, tables_dir: str, as_of: datetime =
     """Bills every due contract for the month before ``as_of`` under the current rules.
 
     Drafts go to the invoice store (partitioned by period, appended, never
-    overwritten); a run summary is written beside the results. Rerunning with the
+    overwritten); a summary of the run is kept beside it. Rerunning with the
     same store finds the billed contracts no longer due and stores nothing twice.
     """
     t = _t(spark, tables_dir)
     period = previous_period(as_of)
     run = new_run_dir(spark, "monthly-billing")
-    store = store or InvoiceStore(spark, f"{run}/invoice_store")
+    store = store or InvoiceStore(spark, new_store_dir(spark, "invoices"))
     invoices = store.with_base(t.invoices)
     due = invoicing.contracts_due(t.contracts, invoices, period)
     results = materialise(_price(t, due, invoices, invoicing.STRATEGY, periods=[period]), f"{run}/results")
     _append(results, invoices, store, as_of)
-    invoicing.billing_run_summary(results).write.parquet(f"{run}/summary")
+    summary = invoicing.billing_run_summary(results).withColumn("run_at", wall_clock(as_of))
+    store.beside("runs", invoicing.RUN_SUMMARY_SCHEMA).append(summary)
     return results.select(*invoicing.RESULT_COLUMNS)
 
+def nightly_billing_runs(spark: SparkSession, tables_dir: str, nights: Sequence[datetime] = NIGHTS,
+                         store: InvoiceStore | None = None) -> DataFrame:
+    """Monthly billing run night after night on one lasting invoice store.
+
+    Every night bills what is still due for the month before it, adds a summary to the
+    store and leaves no intermediate results. Returns what each night decided.
+    """
+    store = store or InvoiceStore(spark, new_store_dir(spark, "invoices"))
+    decided = Store(spark, new_store_dir(spark, "nightly-results"), "invoices", schema=invoicing.NIGHT_SCHEMA)
+    for night in nights:
+        with temporary_runs(spark):
+            results = run_monthly_billing(spark, tables_dir, night, store)
+            decided.append(results.withColumn("run_date", F.lit(night.date())))
+    return decided.read()
+
 
 def billing_run_summary(spark: SparkSession, tables_dir: str, as_of: datetime = BILLING_AS_OF) -> DataFrame:
     return invoicing.billing_run_summary(run_monthly_billing(spark, tables_dir, as_of))
@@ -365,7 +384,7 @@ def append_invoices(spark: SparkSession, tables_dir: str, as_of: datetime = BILL
     """Stores the accepted drafts of the current rules and returns the created invoice rows."""
     t = _t(spark, tables_dir)
     run = new_run_dir(spark, "append-invoices")
-    store = store or InvoiceStore(spark, f"{run}/invoice_store")
+    store = store or InvoiceStore(spark, new_store_dir(spark, "invoices"))
     invoices = store.with_base(t.invoices)
     drafts = materialise(_price(t, t.invoice_requests, invoices, invoicing.STRATEGY), f"{run}/drafts")
     return _append(drafts, invoices, store, as_of)
@@ -389,6 +408,75 @@ def apply_defaults(spark: SparkSession, tables_dir: str, as_of: datetime = BILLI
                                                      "status", "created_at")
 
 
+def issue_draft_invoices(spark: SparkSession, tables_dir: str, as_of: datetime = BILLING_AS_OF,
+                         store: InvoiceStore | None = None) -> DataFrame:
+    """Issues stored drafts, one per contract and period, and holds back faulty ones with a reason."""
+    t = _t(spark, tables_dir)
+    store = store or InvoiceStore(spark, new_store_dir(spark, "invoices"))
+    return receivables.issue_drafts(t.invoices, t.contracts, t.holders, store, as_of, new_run_dir(spark, "issue"))
+
+
+def settle_invoice_payments(spark: SparkSession, tables_dir: str, as_of: datetime = BILLING_AS_OF,
+                            store: InvoiceStore | None = None) -> DataFrame:
+    """Books received payments and brings invoices up to date: paid, overdue or still issued."""
+    t = _t(spark, tables_dir)
+    store = store or InvoiceStore(spark, new_store_dir(spark, "invoices"))
+    return receivables.settle_payments(t.invoices, t.payments, store, as_of, new_run_dir(spark, "settle"))
+
+
+def invoice_payment_delays(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return receivables.payment_delays(t.invoices, t.payments, t.contracts, t.holders, t.tariffs)
+
+
+def correct_invoices_for_late_readings(spark: SparkSession, tables_dir: str, as_of: datetime = BILLING_AS_OF,
+                                       store: InvoiceStore | None = None) -> DataFrame:
+    """Charges or credits clients for readings that arrived after their month was invoiced."""
+    t = _t(spark, tables_dir)
+    store = store or InvoiceStore(spark, new_store_dir(spark, "invoices"))
+    # The bill is due whatever became of the contract since.
+    rules = replace(invoicing.STRATEGY, require_active=False)
+
+    def price(pairs: DataFrame, monthly: DataFrame) -> DataFrame:
+        return _price(t, pairs, t.invoices, rules, usage=monthly, check_invoiced=False)
+
+    return corrections.correct_invoices(t.invoices, t.meter_readings, lambda periods: usage.usage_in_periods(t.readings, periods),
+                                        price, store, as_of, new_run_dir(spark, "corrections"))
+
+
+def tariff_margin_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What clients are charged before VAT minus what their energy costs on the market."""
+    t = _t(spark, tables_dir)
+    monthly = usage.monthly_consumption(t.readings)
+    rules = replace(invoicing.STRATEGY, require_active=False)
+    return reports.tariff_margin_by_month(invoicing.price_details(
+        monthly.withColumnRenamed("month", "billing_period"), contracts=t.contracts, holders=t.holders, tariffs=t.tariffs,
+        invoices=None, readings=None, spot_prices=_parse_spot(t.spot_quotes), profile=rules, check_invoiced=False, usage=monthly))
+
+
+def merge_repeated_clients(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Merges clients entered more than once under one fiscal id and moves their contracts.
+
+    The merged clients, all contracts and who went into whom are kept under ``store_dir``.
+    """
+    t = _t(spark, tables_dir)
+    return clients.merge_clients(t.holders, t.contracts, store_dir or new_store_dir(spark, "clients")).clients
+
+
+def forecast_monthly_demand(spark: SparkSession, tables_dir: str, period: str = BILLING_PERIOD,
+                            store_dir: str | None = None) -> DataFrame:
+    """Expected kWh of every active contract in ``period``, from the months before it.
+
+    The forecast's error, beside that of repeating the month before, is written under
+    ``store_dir``; it says something once the readings of ``period`` are there.
+    """
+    t = _t(spark, tables_dir)
+    out = store_dir or new_store_dir(spark, "forecast")
+    forecast = materialise(forecasts.forecast_monthly_demand(t.contracts, t.readings, period), f"{out}/expected")
+    forecasts.forecast_errors(forecast, t.readings, period).write.parquet(f"{out}/errors")
+    return forecast
+
+
 # --- regulator sync --------------------------------------------------------------------
 
 
@@ -417,7 +505,7 @@ def export_sync_payloads(spark: SparkSession, tables_dir: str, out_dir: str | No
     t = _t(spark, tables_dir)
     run = new_run_dir(spark, "export-payloads")
     docs = materialise(_sync.eligible_payloads(_validated(t), _payloads(t)), f"{run}/documents")
-    _sync.export_sync_payloads(docs, out_dir or f"{run}/export")
+    _sync.export_sync_payloads(docs, out_dir or new_store_dir(spark, "payloads"))
     return docs
 
 
@@ -425,7 +513,7 @@ def open_sync_attempts(spark: SparkSession, tables_dir: str, as_of: datetime = S
     """Pending attempts for every eligible request, appended to a sync log store before delivery."""
     t = _t(spark, tables_dir)
     run = new_run_dir(spark, "open-attempts")
-    store = SyncLogStore(spark, f"{run}/sync_log")
+    store = SyncLogStore(spark, new_store_dir(spark, "sync-log"))
     eligible = _validated(t).filter(F.col("http_status") == _sync.ELIGIBLE)
     pending = materialise(_sync.open_sync_attempts(eligible, store.with_base(t.sync_log), as_of), f"{run}/pending")
     store.append(pending)
@@ -462,7 +550,7 @@ def current_sync_log(spark: SparkSession, tables_dir: str, status: str | None =
 def _sync_run(spark: SparkSession, tables_dir: str, as_of: datetime, store: SyncLogStore | None):
     t = _t(spark, tables_dir)
     run = new_run_dir(spark, "sync")
-    store = store or SyncLogStore(spark, f"{run}/sync_log")
+    store = store or SyncLogStore(spark, new_store_dir(spark, "sync-log"))
     out = _sync.run_sync(_validated(t), _payloads(t), _sync.RecordedTransport(t.sync_responses), store,
                          t.sync_log, as_of, run)
     return out, store
@@ -504,7 +592,7 @@ def sync_retry_rounds(spark: SparkSession, tables_dir: str, as_of: datetime = SY
     """Delivers eligible requests in rounds, retrying outages, logging every attempt."""
     t = _t(spark, tables_dir)
     run = new_run_dir(spark, "sync-rounds")
-    store = store or SyncLogStore(spark, f"{run}/sync_log")
+    store = store or SyncLogStore(spark, new_store_dir(spark, "sync-log"))
     return _sync.run_retry_rounds(_validated(t), _payloads(t), _sync.RecordedTransport(t.sync_responses), store,
                                   t.sync_log, as_of, run)
 
@@ -540,7 +628,7 @@ def validate_billing_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Nightly data-quality job: writes all findings and their counts per table and rule."""
     run = new_run_dir(spark, "validate")
     findings = materialise(_checks.validate_tables(_billing(_t(spark, tables_dir))), f"{run}/findings")
-    _checks.finding_counts(findings).write.parquet(f"{run}/counts")
+    _checks.finding_counts(findings).write.parquet(new_store_dir(spark, "finding-counts"))
     return findings
 
 
@@ -563,7 +651,7 @@ def ingest_meter_readings(spark: SparkSession, tables_dir: str, store_dir: str |
     """Loads delivered readings into the month-partitioned store; returns the accepted rows."""
     t = _t(spark, tables_dir)
     run = new_run_dir(spark, "ingest-readings")
-    base = store_dir or f"{run}/store"
+    base = store_dir or new_store_dir(spark, "readings")
     store = _ingest.ReadingStore(spark, f"{base}/meter_readings")
     quarantine = _ingest.QuarantineStore(spark, f"{base}/quarantine")
     return _ingest.ingest_meter_readings(t.meter_readings, t.contracts, store, quarantine, f"{run}/staging")

@@ -6,9 +6,9 @@ a job whose result is one row per violation: ``(table_name, rule, row_id, value)
 
 Each table is read once per check: the rules of a check become an array of
 candidate findings per row, and ``explode`` keeps the ones that fire. Orphan
-references are found on the distinct keys first (a small set), which is then
-broadcast back when it is small, so the largest table is never shuffled on a skewed
-key just to be checked.
+references are found on the distinct keys first (a small set), which is stored and
+then sent to the rows when it is small, so the largest table is never shuffled on a
+skewed key just to be checked.
 """
 
 from __future__ import annotations
@@ -18,6 +18,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from voltledger.session import new_run_dir
 from voltledger.sources.schemas import DOMAINS, FOREIGN_KEYS, MAX_LENGTHS, REQUIRED, UNIQUE
 
 FINDING_COLUMNS = ["table_name", "rule", "row_id", "value"]
@@ -108,9 +109,20 @@ def check_unique(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 def orphans(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
     """Rows of ``child`` whose non-null ``key`` matches no ``parent_key``."""
+    return child.join(missing_keys(child, key, parent, parent_key), key, "left_semi")
+
+
+def missing_keys(child: DataFrame, key: str, parent: DataFrame, parent_key: str) -> DataFrame:
+    """The distinct non-null values of ``key`` that match no ``parent_key``, as a stored table.
+
+    Spark knows the size of a stored table when it plans the next join, so the few keys are
+    sent to the rows of a large child table and its rows stay where they are.
+    """
     keys = child.filter(F.col(key).isNotNull()).select(key).distinct()
     missing = keys.join(parent.select(F.col(parent_key).alias(key)), key, "left_anti")
-    return child.join(missing, key, "left_semi")
+    path = new_run_dir(child.sparkSession, "missing-keys")
+    missing.write.parquet(path)
+    return child.sparkSession.read.schema(missing.schema).parquet(path)
 
 
 def check_foreign_keys(tables: Mapping[str, DataFrame]) -> DataFrame:

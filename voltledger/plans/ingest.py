@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from voltledger.functions.time import month_of
+from voltledger.operators.checks import missing_keys
 from voltledger.sources.schemas import READING_SOURCES, SCHEMAS
 from voltledger.sources.sinks import Store, materialise
 
@@ -47,8 +48,7 @@ def ingest_meter_readings(raw: DataFrame, contracts: DataFrame, store: ReadingSt
     """Stores new accepted readings and quarantines bad ones; returns every accepted reading."""
     rows = raw.select(*READING_COLUMNS).dropDuplicates()
     # Contract ids come straight from the delivered rows: copies cannot add an id.
-    ids = raw.filter(F.col("contract_id").isNotNull()).select("contract_id").distinct()
-    unknown = ids.join(contracts.select(F.col("id").alias("contract_id")), "contract_id", "left_anti")
+    unknown = missing_keys(raw, "contract_id", contracts, "id")
     flagged = rows.join(unknown.withColumn("_orphan", F.lit(True)), "contract_id", "left")
     flagged = flagged.withColumn("reason", rejection_reason(F.col("_orphan").isNull() & F.col("contract_id").isNotNull()))
     flagged = materialise(flagged.drop("_orphan"), f"{staging}/checked")

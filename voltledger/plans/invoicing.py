@@ -59,6 +59,11 @@ REJECT_CODES = {
 RESULT_COLUMNS = ["contract_id", "billing_period", "total_kwh", "total_amount", "status",
                   "reject_code", "reject_reason"]
 PAIR = ["contract_id", "billing_period"]
+RUN_SUMMARY_SCHEMA = ("billing_period string, outcome string, contracts long, total_amount decimal(20,2), "
+                      "run_at timestamp_ntz")
+NIGHT_SCHEMA = (
+    "run_date date, contract_id long, billing_period string, total_kwh decimal(12,3), total_amount decimal(10,2), "
+    "status string, reject_code int, reject_reason string")
 
 
 @dataclass(frozen=True)
@@ -142,6 +147,39 @@ def price_requests(
     the caller knows them; otherwise they are read from the requests. ``usage`` may
     pass monthly sums (contract_id, month, total_kwh) the caller already computed.
     """
+    df = price_details(requests, contracts=contracts, holders=holders, tariffs=tariffs, invoices=invoices,
+                       readings=readings, spot_prices=spot_prices, profile=profile, periods=periods,
+                       check_invoiced=check_invoiced, usage=usage)
+    ok = F.col("reject_reason").isNull()
+    return df.select(
+        "contract_id", "billing_period",
+        F.when(ok, F.col("usage")).alias("total_kwh"),
+        F.when(ok, F.col("total_amount")).alias("total_amount"),
+        F.when(ok, F.lit("draft")).alias("status"),
+        _reject_code(F.col("reject_reason")).alias("reject_code"),
+        "reject_reason",
+    )
+
+
+def price_details(
+    requests: DataFrame,
+    *,
+    contracts: DataFrame,
+    holders: DataFrame,
+    tariffs: DataFrame,
+    invoices: DataFrame | None,
+    readings: DataFrame | None,
+    spot_prices: DataFrame,
+    profile: Profile = STRATEGY,
+    periods: Sequence[str] | None = None,
+    check_invoiced: bool = True,
+    usage: DataFrame | None = None,
+) -> DataFrame:
+    """What :func:`price_requests` computes, with the figures behind each amount.
+
+    Columns: contract_id, billing_period, code (of the tariff), usage, avg_price (the
+    month's spot price), net_amount (exact, before VAT), total_amount and reject_reason.
+    """
     pairs = requests.select(*PAIR).distinct()
     if usage is None:
         if periods is None:
@@ -182,16 +220,8 @@ def price_requests(
     total = to_cents(with_vat(net, vat_rate(F.col("country")))) if profile.add_vat else to_cents(net)
     df = df.withColumn("_total", total)
     reason = _reason(profile, is_valid_period(F.col("billing_period")), check_invoiced)
-    df = df.withColumn("reject_reason", reason)
-    ok = F.col("reject_reason").isNull()
-    return df.select(
-        "contract_id", "billing_period",
-        F.when(ok, F.col("usage")).alias("total_kwh"),
-        F.when(ok, F.col("_total")).alias("total_amount"),
-        F.when(ok, F.lit("draft")).alias("status"),
-        _reject_code(F.col("reject_reason")).alias("reject_code"),
-        "reject_reason",
-    )
+    return df.select(*PAIR, "code", "usage", "avg_price", net.alias("net_amount"), F.col("_total").alias("total_amount"),
+                     reason.alias("reject_reason"))
 
 
 def invoice_rejections(results: DataFrame) -> DataFrame:

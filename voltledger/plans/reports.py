@@ -256,6 +256,23 @@ def suspect_readings(readings: DataFrame, factor: int = 100, floor_kwh: str = "1
     )
 
 
+def tariff_margin_by_month(priced: DataFrame) -> DataFrame:
+    """Charge before VAT, market cost of the energy and their difference, per month and tariff family.
+
+    ``priced`` are contract-months with the figures behind their bill (see
+    :func:`voltledger.plans.invoicing.price_details`). Months without a market price and
+    contract-months that cannot be billed are left out. Money is summed exactly and
+    rounded once.
+    """
+    billed = priced.filter(F.col("reject_reason").isNull() & F.col("avg_price").isNotNull())
+    cost = (F.col("usage") * F.col("avg_price")).cast("decimal(38,13)")
+    charged, spent = F.sum(F.col("net_amount").cast("decimal(38,13)")), F.sum(cost)
+    return billed.groupBy(F.col("billing_period").alias("month"), strategy_family(F.col("code")).alias("family")).agg(
+        F.count(F.lit(1)).alias("contracts"), F.sum("usage").cast("decimal(28,3)").alias("total_kwh"),
+        charged.cast("decimal(24,2)").alias("charged"), spent.cast("decimal(24,2)").alias("energy_cost"),
+        (charged - spent).cast("decimal(24,2)").alias("margin"))
+
+
 AGE_BUCKETS = (30, 60, 90)
 
 

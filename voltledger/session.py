@@ -5,6 +5,9 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
@@ -12,6 +15,8 @@ from pyspark.sql import SparkSession
 WORK_SUBDIR = "voltledger"
 # Work folders made for local sessions that name none, per application.
 _LOCAL_ROOTS: dict[str, str] = {}
+# Run folders made inside the innermost ``temporary_runs`` block of this thread.
+_RUNS: ContextVar[list[str] | None] = ContextVar("voltledger_runs", default=None)
 
 
 def local_session(app_name: str = "voltledger", cores: int = 8) -> SparkSession:
@@ -59,7 +64,38 @@ def work_root(spark: SparkSession) -> str:
     return _LOCAL_ROOTS[app]
 
 
-def new_run_dir(spark: SparkSession, job: str) -> str:
-    """A fresh folder for one run of ``job`` under the work root."""
+def _fresh(spark: SparkSession, kind: str, name: str) -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
-    return f"{work_root(spark)}/runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
+    return f"{work_root(spark)}/{kind}/{name}-{stamp}-{uuid.uuid4().hex[:8]}"
+
+
+def new_run_dir(spark: SparkSession, job: str) -> str:
+    """A fresh folder under the work root for the intermediate results of one run of ``job``."""
+    path = _fresh(spark, "runs", job)
+    made = _RUNS.get()
+    if made is not None:
+        made.append(path)
+    return path
+
+
+def new_store_dir(spark: SparkSession, name: str) -> str:
+    """A fresh folder under the work root for a table that outlasts the run that makes it."""
+    return _fresh(spark, "stores", name)
+
+
+@contextmanager
+def temporary_runs(spark: SparkSession) -> Iterator[None]:
+    """Removes the run folders made inside the block when it ends, also after a failure.
+
+    What the block returns must not read from them any more: write it elsewhere first.
+    """
+    made: list[str] = []
+    token = _RUNS.set(made)
+    try:
+        yield
+    finally:
+        _RUNS.reset(token)
+        jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+        for folder in made:
+            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path.getFileSystem(conf).delete(path, True)

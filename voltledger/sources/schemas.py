@@ -49,6 +49,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("total_kwh", KWH), ("total_amount", MONEY), ("status", T.StringType()),
         ("issued_at", T.TimestampNTZType()), ("created_at", T.TimestampNTZType()),
     ),
+    "payments": _schema(
+        ("id", T.LongType()), ("invoice_id", T.LongType()), ("paid_at", T.TimestampNTZType()), ("amount", MONEY),
+        ("method", T.StringType()),
+    ),
     "invoice_requests": _schema(
         ("request_id", T.LongType()), ("contract_id", T.LongType()),
         ("billing_period", T.StringType()), ("requested_at", T.TimestampType()),

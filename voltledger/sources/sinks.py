@@ -8,7 +8,10 @@ hold issued and paid invoices. This is safe for one writer per store at a time.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import datetime
+from functools import reduce
+from operator import and_
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -53,9 +56,9 @@ class Store:
     """An append-only Parquet table in a folder, optionally partitioned."""
 
     def __init__(self, spark: SparkSession, path: str, table: str, partition_by: str | None = None,
-                 schema: T.StructType | None = None):
+                 schema: T.StructType | str | None = None):
         self.spark, self.path, self.table, self.partition_by = spark, path, table, partition_by
-        self.schema = schema or SCHEMAS[table]
+        self.schema = T.StructType.fromDDL(schema) if isinstance(schema, str) else schema or SCHEMAS[table]
 
     def read(self) -> DataFrame:
         """The stored rows; an empty table with the store's schema before the first append."""
@@ -76,19 +79,55 @@ class Store:
             writer = writer.partitionBy(self.partition_by)
         writer.parquet(self.path)
 
+    def append_new(self, rows: DataFrame, keys: Sequence[str]) -> None:
+        """Appends the rows whose ``keys`` no stored row has; nulls equal each other.
+
+        The stored files are listed before anything is written, so the table can be
+        read and added to in one go.
+        """
+        held = self.read().select(*keys).distinct()
+        same = [rows[k].eqNullSafe(held[k]) for k in keys]
+        self.append(rows.join(held, reduce(and_, same), "left_anti"))
+
+    def beside(self, name: str, schema: T.StructType | str) -> Store:
+        """A further table kept next to this one, such as its changes."""
+        return Store(self.spark, f"{self.path.rstrip('/')}.{name}", self.table, schema=schema)
+
+
+INVOICE_CHANGES = "id long, version int, status string, issued_at timestamp_ntz, changed_at timestamp_ntz"
+
 
 class InvoiceStore(Store):
     """Invoices created by billing jobs, partitioned by billing period.
 
-    The invoices a job must respect are the loaded table plus this store.
+    The invoices a job must respect are the loaded table plus this store. Rows are never
+    rewritten: a new status is a further version of its invoice, kept in a table beside
+    the store, and the latest version counts.
     """
 
     def __init__(self, spark: SparkSession, path: str):
         super().__init__(spark, path, "invoices", partition_by="billing_period")
+        self.changes = self.beside("changes", INVOICE_CHANGES)
 
     def with_base(self, base: DataFrame) -> DataFrame:
+        """All invoices as they were first stored."""
         return base.select(*INVOICE_COLUMNS).unionByName(self.read())
 
+    def current(self, base: DataFrame) -> DataFrame:
+        """All invoices with their latest status and issue time."""
+        latest = self.changes.read().groupBy("id").agg(
+            F.max_by(F.struct("status", "issued_at"), "version").alias("_latest"))
+        changed = F.col("_latest").isNotNull()
+        return self.with_base(base).join(latest, "id", "left").withColumns({
+            c: F.when(changed, F.col("_latest")[c]).otherwise(F.col(c)) for c in ("status", "issued_at")
+        }).select(*INVOICE_COLUMNS)
+
+    def change(self, invoices: DataFrame, as_of: datetime) -> None:
+        """Stores ``status`` and ``issued_at`` of these invoices (by ``id``) as their next version."""
+        version = self.changes.read().agg(F.coalesce(F.max("version"), F.lit(0))).first()[0] + 1
+        self.changes.append(invoices.select(
+            "id", F.lit(version).cast("int").alias("version"), "status", "issued_at", wall_clock(as_of).alias("changed_at")))
+
 
 def append_invoices(drafts: DataFrame, invoices: DataFrame, store: InvoiceStore, as_of: datetime) -> DataFrame:
     """Stores accepted drafts at most once per contract and period; returns the created rows.
