@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tests.support import compare
 from voltledger import jobs
 from voltledger.session import new_run_dir
-from voltledger.sources.sinks import InvoiceStore, SyncLogStore
+from voltledger.sources.sinks import ContractSyncLogStore, InvoiceStore, SyncLogStore
 
 
 @pytest.fixture(scope="module")
@@ -144,7 +144,7 @@ def test_sync_stream_over_several_batches_and_a_restart(spark, small, tmp_path):
     feed.mkdir()
     run = str(tmp_path / "run")
     t = jobs.readers.Tables(spark, small)
-    log_store = SyncLogStore(spark, f"{run}/sync_log")
+    log_store = ContractSyncLogStore(spark, f"{run}/sync_log")
     outcomes = Store(spark, f"{run}/outcomes", "sync_requests", schema=streams.OUTCOME_SCHEMA)
 
     def run_once():
@@ -154,7 +154,7 @@ def test_sync_stream_over_several_batches_and_a_restart(spark, small, tmp_path):
             stream, lambda p: sync_plan.validate_sync_requests(p, t.contracts, t.holders),
             sync_plan.build_sync_payloads(t.contracts, t.holders, t.tariffs),
             sync_plan.RecordedTransport(t.sync_responses), log_store, t.sync_log, outcomes, jobs.SYNC_AS_OF,
-            f"{run}/staging", f"{run}/checkpoint").awaitTermination()
+            f"{run}/checkpoint").awaitTermination()
 
     for k in range(3):
         for f in os.listdir(tmp_path / f"drop{k}"):
@@ -170,6 +170,21 @@ def test_sync_stream_over_several_batches_and_a_restart(spark, small, tmp_path):
     assert log.groupBy("request_id").count().filter("count <> 2").count() == 0
     attempted = {r.request_id for r in rows if r.outcome in ("success", "failed")}
     assert {r.request_id for r in log.select("request_id").distinct().collect()} == attempted
+    assert log.filter("version = 0").select("id").distinct().count() == log.filter("version = 0").count()
+
+
+def test_a_contract_log_reads_only_the_parts_asked_for(spark, small, tmp_path):
+    log = jobs.readers.read_table(spark, small, "sync_log").distinct()
+    store = ContractSyncLogStore(spark, str(tmp_path / "log"))
+    store.append(log)
+    one = log.filter("contract_id is not null").select("contract_id").limit(1)
+    found = store.of_contracts(one)
+    assert found.count() == log.join(one, "contract_id", "left_semi").count() > 0
+    read = store.read().filter(F.col("log_part").isin([r[0] for r in one.select(store.part(F.col("contract_id"))).collect()]))
+    assert read.count() < log.count()
+    assert "PartitionFilters: [isnotnull(log_part" in read._jdf.queryExecution().executedPlan().toString()
+    assert store.last_id(log.limit(0)) == log.agg(F.max("id")).first()[0]
+    assert store.of_contracts(one.limit(0)).count() == 0
 
 
 def test_hourly_monitor_restart_counts_nothing_twice(spark, small, tmp_path):

@@ -35,7 +35,14 @@ from voltledger.session import new_run_dir, new_store_dir, temporary_runs
 from voltledger.sources import readers
 from voltledger.sources.readers import Tables, read_stream
 from voltledger.sources.schemas import BILLING_TABLES
-from voltledger.sources.sinks import DistinctReadingStore, InvoiceStore, Store, SyncLogStore, materialise
+from voltledger.sources.sinks import (
+    ContractSyncLogStore,
+    DistinctReadingStore,
+    InvoiceStore,
+    Store,
+    SyncLogStore,
+    materialise,
+)
 from voltledger.sources.sinks import append_invoices as _append
 from voltledger.sources.sinks import apply_defaults as _defaults
 from voltledger.sources.sinks import store_distinct_readings as store_distinct_readings_into
@@ -662,7 +669,7 @@ def ingest_meter_readings(spark: SparkSession, tables_dir: str, store_dir: str |
 
 def monthly_consumption_stream(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streams the readings into per-contract monthly totals; returns the totals once caught up."""
-    run = run_dir or new_run_dir(spark, "monthly-stream")
+    run = run_dir or new_store_dir(spark, "monthly-stream")
     q = _streams.monthly_consumption_stream(read_stream(spark, tables_dir, "meter_readings"), f"{run}/totals",
                                             f"{run}/checkpoint")
     q.awaitTermination()
@@ -671,7 +678,7 @@ def monthly_consumption_stream(spark: SparkSession, tables_dir: str, run_dir: st
 
 def sync_outcomes_by_hour(spark: SparkSession, tables_dir: str, run_dir: str | None = None) -> DataFrame:
     """Streams the sync log into finished attempts per hour and status; returns the counts."""
-    run = run_dir or new_run_dir(spark, "sync-monitor")
+    run = run_dir or new_store_dir(spark, "sync-monitor")
     q = _streams.sync_outcomes_by_hour(read_stream(spark, tables_dir, "sync_log"), f"{run}/hourly",
                                        f"{run}/checkpoint")
     q.awaitTermination()
@@ -682,7 +689,7 @@ def stream_invoice_requests(spark: SparkSession, tables_dir: str, as_of: datetim
                             run_dir: str | None = None) -> DataFrame:
     """Bills streamed requests under the current rules; returns one decision per pair."""
     t = _t(spark, tables_dir)
-    run = run_dir or new_run_dir(spark, "invoice-stream")
+    run = run_dir or new_store_dir(spark, "invoice-stream")
     store = InvoiceStore(spark, f"{run}/invoice_store")
     results = Store(spark, f"{run}/results", "invoices", schema=_streams.RESULT_SCHEMA)
     base = t.invoices
@@ -692,7 +699,7 @@ def stream_invoice_requests(spark: SparkSession, tables_dir: str, as_of: datetim
         return _price(t, pairs, base, invoicing.STRATEGY, requested)
 
     q = _streams.stream_invoice_requests(read_stream(spark, tables_dir, "invoice_requests"), price, base, store,
-                                         results, as_of, f"{run}/staging", f"{run}/checkpoint")
+                                         results, as_of, f"{run}/checkpoint")
     q.awaitTermination()
     return results.read().select(*invoicing.RESULT_COLUMNS)
 
@@ -701,8 +708,8 @@ def stream_sync_requests(spark: SparkSession, tables_dir: str, as_of: datetime =
                          run_dir: str | None = None) -> DataFrame:
     """Registers streamed requests; returns one outcome per request once caught up."""
     t = _t(spark, tables_dir)
-    run = run_dir or new_run_dir(spark, "sync-stream")
-    log_store = SyncLogStore(spark, f"{run}/sync_log")
+    run = run_dir or new_store_dir(spark, "sync-stream")
+    log_store = ContractSyncLogStore(spark, f"{run}/sync_log")
     outcomes = Store(spark, f"{run}/outcomes", "sync_requests", schema=_streams.OUTCOME_SCHEMA)
 
     def validate(parsed: DataFrame) -> DataFrame:
@@ -710,6 +717,6 @@ def stream_sync_requests(spark: SparkSession, tables_dir: str, as_of: datetime =
 
     q = _streams.stream_sync_requests(read_stream(spark, tables_dir, "sync_requests"), validate, _payloads(t),
                                       _sync.RecordedTransport(t.sync_responses), log_store, t.sync_log, outcomes,
-                                      as_of, f"{run}/staging", f"{run}/checkpoint")
+                                      as_of, f"{run}/checkpoint")
     q.awaitTermination()
     return outcomes.read().select("request_id", "contract_id", "http_status", "outcome")

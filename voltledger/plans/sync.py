@@ -131,11 +131,11 @@ def export_sync_payloads(documents: DataFrame, path: str) -> None:
 
 # --- attempts ----------------------------------------------------------------------------
 
-def open_sync_attempts(eligible: DataFrame, sync_log: DataFrame, as_of: datetime) -> DataFrame:
-    """One pending log row per eligible request, ids after the log's largest, in arrival order."""
+def open_sync_attempts(eligible: DataFrame, sync_log: DataFrame | int, as_of: datetime) -> DataFrame:
+    """One pending log row per eligible request, ids after the largest of the log (or this id), in arrival order."""
     stamp = utc_instant(as_of)
-    rows = assign_ids(eligible.select("request_id", "requested_at", "contract_id"), max_id(sync_log),
-                      ["requested_at", "request_id"])
+    last = sync_log if isinstance(sync_log, int) else max_id(sync_log)
+    rows = assign_ids(eligible.select("request_id", "requested_at", "contract_id"), last, ["requested_at", "request_id"])
     return rows.select(
         "id", "contract_id", "request_id", F.lit(0).alias("version"), F.lit(PENDING).alias("status"),
         F.lit(None).cast("string").alias("erse_external_id"), F.lit(None).cast("int").alias("response_status"),

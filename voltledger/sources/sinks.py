@@ -14,7 +14,7 @@ from functools import reduce
 from operator import and_
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -158,7 +158,45 @@ class SyncLogStore(Store):
         super().__init__(spark, path, "sync_log")
 
     def with_base(self, base: DataFrame) -> DataFrame:
-        return base.select(*SYNC_LOG_COLUMNS).unionByName(self.read())
+        return base.select(*SYNC_LOG_COLUMNS).unionByName(self.read().select(*SYNC_LOG_COLUMNS))
+
+
+LOG_PARTS = 64
+
+
+class ContractSyncLogStore(SyncLogStore):
+    """A sync log dealt into parts by contract, for jobs that look up a few contracts at a time.
+
+    The largest attempt id is kept in a table beside it, so that new ids need no pass over the log.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
+        super().__init__(spark, path)
+        self.partition_by = "log_part"
+        self.schema = T.StructType(SCHEMAS["sync_log"].fields + [T.StructField("log_part", T.IntegerType())])
+        self.last_ids = self.beside("last_ids", "id long")
+
+    @staticmethod
+    def part(contract_id: Column) -> Column:
+        return F.coalesce(F.pmod(F.xxhash64(contract_id), F.lit(LOG_PARTS)), F.lit(0)).cast("int")
+
+    def append(self, rows: DataFrame) -> None:
+        super().append(rows.withColumn("log_part", self.part(F.col("contract_id"))))
+
+    def of_contracts(self, contracts: DataFrame) -> DataFrame:
+        """The log rows of these contracts (``contract_id``); the other parts of the log are not read."""
+        wanted = contracts.select("contract_id").distinct()
+        parts = [r[0] for r in wanted.select(self.part(F.col("contract_id"))).distinct().collect()]
+        return self.read().filter(F.col("log_part").isin(parts)).join(wanted, "contract_id", "left_semi").select(*SYNC_LOG_COLUMNS)
+
+    def last_id(self, base: DataFrame) -> int:
+        """The largest attempt id given so far, in this log or in ``base``, which is looked through once."""
+        known = max_id(self.last_ids.read())
+        return known or max_id(self.with_base(base))
+
+    def reserve_ids(self, attempts: DataFrame) -> None:
+        """Notes the ids of new attempts before the attempts themselves are stored, so that none is given twice."""
+        self.last_ids.append(attempts.agg(F.max("id").alias("id")).filter("id is not null"))
 
 
 def append_sync_log(states: DataFrame, store: SyncLogStore) -> None:

@@ -7,7 +7,6 @@ under the same batch id, which readers collapse (:func:`latest_by_key`).
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Callable
 from datetime import datetime
 
@@ -19,8 +18,16 @@ from pyspark.sql.streaming import StreamingQuery
 from voltledger.functions.time import month_of
 from voltledger.plans import invoicing
 from voltledger.plans import sync as sync_plan
+from voltledger.session import new_run_dir, temporary_runs
 from voltledger.sources.schemas import KWH_SUM
-from voltledger.sources.sinks import InvoiceStore, Store, SyncLogStore, append_invoices, append_sync_log, materialise
+from voltledger.sources.sinks import (
+    ContractSyncLogStore,
+    InvoiceStore,
+    Store,
+    append_invoices,
+    append_sync_log,
+    materialise,
+)
 
 BATCH = "batch_id"
 
@@ -117,8 +124,7 @@ RESULT_SCHEMA = T.StructType([
 
 def stream_invoice_requests(requests: DataFrame, price: Callable[[DataFrame], DataFrame],
                             base_invoices: DataFrame, store: InvoiceStore, results: Store,
-                            as_of: datetime, staging: str, checkpoint: str,
-                            available_now: bool = True) -> StreamingQuery:
+                            as_of: datetime, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Bills (contract, period) pairs as they arrive; each pair is decided and stored once.
 
     ``price(pairs)`` returns the priced or rejected rows (see
@@ -132,11 +138,11 @@ def stream_invoice_requests(requests: DataFrame, price: Callable[[DataFrame], Da
         decided = results.read().select(*invoicing.PAIR)
         cond = [pairs[c].eqNullSafe(decided[c]) for c in invoicing.PAIR]
         new_pairs = pairs.join(decided, cond[0] & cond[1], "left_anti")
-        run = f"{staging}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
-        priced = price(new_pairs).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
-        results.append(materialise(priced, f"{run}/results"))
-        mine = results.read().filter(F.col(BATCH) == batch_id)
-        append_invoices(mine, store.with_base(base_invoices), store, as_of)
+        with temporary_runs(batch.sparkSession):
+            priced = price(new_pairs).withColumn(BATCH, F.lit(batch_id).cast("bigint"))
+            results.append(materialise(priced, new_run_dir(batch.sparkSession, "invoice-batch")))
+            mine = results.read().filter(F.col(BATCH) == batch_id)
+            append_invoices(mine, store.with_base(base_invoices), store, as_of)
 
     return _start(requests.writeStream.foreachBatch(process), checkpoint, available_now)
 
@@ -151,9 +157,8 @@ OUTCOME_SCHEMA = T.StructType([
 
 
 def stream_sync_requests(requests: DataFrame, validate: Callable[[DataFrame], DataFrame], payloads: DataFrame,
-                         transport, log_store: SyncLogStore, base_log: DataFrame, outcomes: Store,
-                         as_of: datetime, staging: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
+                         transport, log_store: ContractSyncLogStore, base_log: DataFrame, outcomes: Store,
+                         as_of: datetime, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Registers contracts as requests arrive, losing none, one attempt in flight per contract.
 
     Per micro-batch: requests already answered are skipped; the eligible ones are
@@ -161,15 +166,19 @@ def stream_sync_requests(requests: DataFrame, validate: Callable[[DataFrame], Da
     stream still pending for another request; pending rows are logged, documents
     delivered, final rows logged, and one outcome per request appended. A replayed
     batch finds its own pending attempts and resumes them instead of opening new ones.
+    Of the log, only the rows of the batch's contracts are read, however long it grows.
     """
     def process(batch: DataFrame, batch_id: int) -> None:
-        run = f"{staging}/batch-{batch_id}-{uuid.uuid4().hex[:8]}"
+        with temporary_runs(batch.sparkSession):
+            register(batch, batch_id, new_run_dir(batch.sparkSession, "registration-batch"))
+
+    def register(batch: DataFrame, batch_id: int, run: str) -> None:
         parsed = sync_plan.parse_sync_requests(batch)
         validated = validate(parsed)
         done = outcomes.read().select("request_id")
         todo = materialise(validated.join(done, "request_id", "left_anti"), f"{run}/todo")
         eligible = todo.filter(F.col("http_status") == sync_plan.ELIGIBLE)
-        own_log = log_store.read()
+        own_log = materialise(log_store.of_contracts(eligible), f"{run}/log")
         kept = sync_plan.dedupe_sync_requests(eligible.select("request_id", "requested_at", "contract_id"), own_log)
         kept = materialise(eligible.join(kept.select("request_id"), "request_id", "left_semi"), f"{run}/kept")
         own = sync_plan.current_sync_log(own_log).join(kept.select("request_id"), "request_id", "left_semi")
@@ -177,8 +186,8 @@ def stream_sync_requests(requests: DataFrame, validate: Callable[[DataFrame], Da
         finished = own.filter(F.col("status") != sync_plan.PENDING).select(
             "request_id", F.col("status").alias("_sync"))
         fresh = kept.join(own.select("request_id"), "request_id", "left_anti")
-        opened = materialise(sync_plan.open_sync_attempts(fresh, log_store.with_base(base_log), as_of),
-                             f"{run}/pending")
+        opened = materialise(sync_plan.open_sync_attempts(fresh, log_store.last_id(base_log), as_of), f"{run}/pending")
+        log_store.reserve_ids(opened)
         append_sync_log(opened, log_store)
         attempts = opened.select("id", "contract_id", "request_id").unionByName(resumed)
         documents = sync_plan.payloads_for(kept, payloads)
