@@ -1,7 +1,8 @@
 import random
+import re
 
-from tests.llm.support import sentence, table
-from voltledger.llm.repeated_lines import remove_repeated_lines
+from tests.llm.support import documents, sentence, table
+from voltledger.llm.repeated_lines import LINE_END, LINE_START, remove_repeated_lines
 
 
 def cleaned(spark, rows, **options):
@@ -24,7 +25,9 @@ def test_later_passages_go_and_the_first_stays(spark):
 def test_repeats_within_a_text_and_short_notices(spark):
     passage = " ".join(f"w{i}," for i in range(30)) + "\n"
     notice = "All rights, reserved, here.\n"
-    got = cleaned(spark, [(1, "Start.\n" + passage + "middle\n" + passage + "end"), (2, notice + "one"), (3, notice + "two")])
+    rows = [(1, "Start.\n" + passage + "middle\n" + passage + "end"), (2, notice + "one"), (3, notice + "two")]
+    assert cleaned(spark, rows)[3] == ("two", 4)
+    got = cleaned(spark, rows, least_words=20)
     assert got[1] == ("Start.\n" + passage + "middle\nend", 30)
     assert got[2] == (notice + "one", 0) and got[3] == (notice + "two", 0)
 
@@ -39,3 +42,31 @@ def test_odd_rows(spark):
     assert cleaned(spark, []) == {}
     frame = remove_repeated_lines(table(spark, [(1, copy), (1, copy)]))
     assert frame.columns == ["doc_id", "text", "lang", "n_hit", "id", "removed_words"] and frame.count() == 2
+
+
+def test_texts_that_share_an_id_are_cleaned_apart(spark):
+    copy, other = ("\n".join(f"{name} {i} stands here" for i in range(30)) for name in ("copy", "other"))
+    rows = remove_repeated_lines(table(spark, [(1, copy), (2, copy), (2, other), (2, other)])).collect()
+    assert sorted((r["doc_id"], r["text"]) for r in rows) == [(1, copy), (2, ""), (2, other), (2, other)]
+
+
+def plain(rows):
+    """The same by hand: lines in lists, windows in a dictionary."""
+    seen, out = {}, {}
+    for doc, text in sorted(rows):
+        lines = re.split(LINE_START, text)
+        if "".join(lines) != text:
+            raise AssertionError("lines lose text")
+        ended = [x.rstrip(" ") for x in re.split(LINE_END, text)]
+        drop = set()
+        for at in range(len(ended) - 2):
+            if seen.setdefault(tuple(ended[at:at + 3]), (doc, at)) != (doc, at):
+                drop.update((at, at + 1, at + 2))
+        out[doc] = "".join(x for i, x in enumerate(lines) if i not in drop)
+    return out
+
+
+def test_whole_table_matches_a_plain_version(spark, data_root):
+    docs = [(d, t) for d, t in documents(data_root) if t]
+    got = {r["doc_id"]: r["text"] for r in remove_repeated_lines(table(spark, docs)).collect()}
+    assert got == plain(docs)

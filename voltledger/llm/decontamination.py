@@ -16,13 +16,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from voltledger.llm.fm_index import FmIndex
 from voltledger.llm.words import slices, split_words, spread, text_buffer
 
 WINDOW = 10  # words of a phrase
 BLOCK_BYTES = 8 << 20  # benchmark text sent to the tasks at once
-_SCHEMA = "doc_id {id}, text string, n_words long, spans array<struct<start:long,end:long>>, items array<{item}>"
 
 
 @dataclass
@@ -141,12 +141,11 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, window:
     matches. With ``cut``, only ``doc_id`` and ``text`` are returned, a space in place of
     each passage.
     """
-    id_type, item_type = documents.schema["doc_id"].dataType, benchmark.schema["item_id"].dataType
-    schema = _SCHEMA.format(id=id_type.simpleString(), item=item_type.simpleString())
     found = documents.select(
         "doc_id", "text", F.lit(0).cast("long").alias("n_words"),
         F.array().cast("array<struct<start:long,end:long>>").alias("spans"),
-        F.array().cast(f"array<{item_type.simpleString()}>").alias("items"))
+        F.array().cast(ArrayType(benchmark.schema["item_id"].dataType)).alias("items"))
+    schema = found.schema
     arrow = _arrow_schema(found)
     texts = found.select("doc_id", "text")
     arrow_texts, blocks = _arrow_schema(texts), _blocks(benchmark, window)

@@ -81,7 +81,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A toxicity score for every document."""
     documents = read(spark, tables_dir, "documents")
     scored = score_toxicity(documents, fit_toxicity(documents, read(spark, tables_dir, "labels")))
-    return scored.select("doc_id", (fold(F.col("doc_id")) == HELD_OUT_FOLD).alias("held_out"), "score",
+    return scored.select("doc_id", F.coalesce(fold(F.col("doc_id")) == HELD_OUT_FOLD, F.lit(False)).alias("held_out"), "score",
                          (F.col("score") >= 0.5).cast("int").alias("predicted"))
 
 

@@ -4,7 +4,7 @@ Texts are laid out in short lines: a line ends with a line break, after punctuat
 after a long word, so that a passage breaks alike wherever it stands in a paragraph.
 Every three consecutive lines form a window. Windows found more than once are marked
 everywhere but at their first place; marked lines that adjoin form one passage, which is
-removed if it has enough words. Everything is DataFrame work, and only hashes of windows
+removed. Everything is DataFrame work, and only hashes of windows
 are compared across documents.
 """
 
@@ -22,7 +22,12 @@ _ENDS = r"(?:(?<=\n)|(?<=[.!?,;:]\s)|(?<=\S{10}\s))(?=\S)"
 LINE_END = r"\s" + _ENDS  # takes that white space away; several times faster
 LINE_START = r"(?<=\s)" + _ENDS  # keeps it
 WINDOW = 3
-LEAST_WORDS = 20  # of a passage that is removed; shorter ones are common phrases and notices
+LEAST_WORDS = 0  # of a passage that is removed; a larger number keeps common phrases and notices
+
+
+def _row() -> Column:
+    """What tells documents apart: their id and, should several texts share it, a hash of the text."""
+    return F.struct("doc_id", F.hash("text").alias("text"))
 
 
 def _windows(texts: DataFrame) -> DataFrame:
@@ -40,11 +45,10 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS)
     ``documents`` needs ``doc_id`` and ``text``; its other columns come back as they are, but
     for an earlier ``removed_words``.
     The first place of a passage is that with the smallest ``doc_id``, and the earliest
-    within a text. Repeated rows count as one document and are all kept. Rows without an
-    id and null texts come back unchanged.
+    within a text. Repeated rows count as one document and are all kept; different texts under
+    one id are documents of their own. Rows without an id and null texts come back unchanged.
     """
-    texts = documents.select(F.col("doc_id").alias("row"), "text")
-    windows = _windows(texts.filter(F.col("row").isNotNull()))
+    windows = _windows(documents.filter(F.col("doc_id").isNotNull()).select(_row().alias("row"), "text"))
     # Stored, so that Spark can split the join where a window is very common.
     repeated = materialise(
         windows.groupBy("window").agg(F.min("row").alias("first"), F.count(F.lit(1)).alias("n"))
@@ -62,7 +66,7 @@ def remove_repeated_lines(documents: DataFrame, least_words: int = LEAST_WORDS)
                 .select("row", F.zip_with(opens, closes, lambda a, b: F.struct(
                     a.alias("start"), (b - a + WINDOW).alias("size"))).alias("passages")).hint("shuffle_hash"))
     own = [c for c in documents.columns if c != "removed_words"]
-    rows = (documents.select(F.struct(*own).alias("doc"), F.col("doc_id").alias("row")).join(passages, "row", "left")
+    rows = (documents.select(F.struct(*[f"`{c}`" for c in own]).alias("doc"), _row().alias("row")).join(passages, "row", "left")
             .withColumn("lines", F.when(F.col("passages").isNotNull(), F.split("doc.text", LINE_START, -1))))
     text, kept = F.col("doc.text"), F.col("kept")
     cleaned = F.when(F.col("lines").isNotNull(), _without(F.col("lines"), F.col("passages"), least_words))

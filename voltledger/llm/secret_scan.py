@@ -1,9 +1,9 @@
 """Scans texts for secrets, each distinct text once for each rule.
 
-Texts are addressed by their SHA-256. A ledger keeps, for every such blob, the rules it
-has been scanned with and what they found; a run scans only the pairs of blob and rule
-version that the ledger lacks, then joins the findings back to every path and version
-that holds the blob. Everything is DataFrame work; positions are code points.
+Texts are addressed by their SHA-256. A ledger keeps, for every such blob, the rule versions
+it has been scanned with and what each found; a run scans only the pairs of blob and rule
+version that the ledger lacks, then joins the findings of the versions asked for back to
+every path and version that holds the blob. Everything is DataFrame work; positions are code points.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from voltledger.sources.sinks import Store
 
@@ -39,13 +38,8 @@ RULES = (
     SecretRule("access", r"AKIA[A-Z0-9]{14,}", 0, 18),
     SecretRule("hex", r"[0-9a-f]{16,}", 0, 16),
 )
-_SPANS = "array<struct<start:int,rank:int,end:int,kind:string>>"
-LEDGER_SCHEMA = T.StructType([
-    T.StructField("blob", T.BinaryType()), T.StructField("rules", T.ArrayType(T.StringType())),
-    T.StructField("spans", T.ArrayType(T.StructType([
-        T.StructField("start", T.IntegerType()), T.StructField("rank", T.IntegerType()),
-        T.StructField("end", T.IntegerType()), T.StructField("kind", T.StringType())]))),
-])
+_SPANS = "array<struct<start:int,end:int,rule:string>>"
+LEDGER_SCHEMA = f"blob binary, rules array<string>, spans {_SPANS}"  # what one run scanned of a blob
 
 
 def ledger(spark, path: str) -> Store:
@@ -53,7 +47,7 @@ def ledger(spark, path: str) -> Store:
     return Store(spark, path, "scanned_blobs", schema=LEDGER_SCHEMA)
 
 
-def rule_spans(text: Column, rule: SecretRule, rank: int) -> Column:
+def rule_spans(text: Column, rule: SecretRule) -> Column:
     """The rule's findings in ``text``, in order.
 
     Splitting at the matches gives the text between them, so adding up the lengths of
@@ -69,8 +63,7 @@ def rule_spans(text: Column, rule: SecretRule, rank: int) -> Column:
     def step(done: Column, part: Column) -> Column:
         start = done["at"] + F.length(part["gap"])
         end = start + F.coalesce(F.length(part["match"]), F.lit(0))
-        span = F.array(F.struct(start.alias("start"), F.lit(rank).alias("rank"), end.alias("end"),
-                                F.lit(rule.kind).alias("kind")))
+        span = F.array(F.struct(start.alias("start"), end.alias("end"), F.lit(rule.name).alias("rule")))
         return F.struct(end.alias("at"), F.when(F.length(part["value"]) >= rule.least, F.concat(done["found"], span))
                         .otherwise(done["found"]).alias("found"))
 
@@ -89,28 +82,29 @@ def scan_secrets(versions: DataFrame, store: Store, rules: Sequence[SecretRule]
     names = F.array(*[F.lit(r.name) for r in rules])
     texts = versions.select(F.col(path).alias("path"), F.coalesce("text", F.lit("")).alias("text"))
     texts = texts.withColumn("blob", F.unhex(F.sha2("text", 256)))
-    held = store.read()
-    complete = F.size(F.array_except(names, "rules")) == 0
+    scanned = store.read().groupBy("blob").agg(F.array_distinct(F.flatten(F.collect_list("rules"))).alias("done"))
+    complete = scanned.filter(F.size(F.array_except(names, "done")) == 0).select("blob")
+    partly = scanned.filter(F.size(F.array_except(names, "done")) > 0)
     # One path stands for each blob that still lacks a rule; only its text is moved.
-    lacking = (texts.groupBy("blob").agg(F.min("path").alias("path"))
-               .join(held.filter(complete).select("blob"), "blob", "left_anti"))
-    partly = (held.filter(~complete).groupBy("blob")
-              .agg(F.max_by(F.struct("rules", "spans"), F.size("rules")).alias("before")))
-    lacking = lacking.join(partly, "blob", "left").withColumnsRenamed({"path": "owner", "blob": "owned"})
+    lacking = (texts.groupBy("blob").agg(F.min("path").alias("path")).join(complete, "blob", "left_anti")
+               .join(partly, "blob", "left").withColumnsRenamed({"path": "owner", "blob": "owned"}))
     fresh = texts.join(lacking.hint("shuffle_hash"),
                        (F.col("blob") == F.col("owned")) & F.col("path").eqNullSafe(F.col("owner")))
-    done = F.coalesce(F.col("before.rules"), F.array().cast("array<string>"))
-    parts = [F.when(F.array_contains(done, r.name), F.array().cast(_SPANS)).otherwise(rule_spans(F.col("text"), r, i))
-             for i, r in enumerate(rules)]
-    earlier = F.coalesce(F.col("before.spans"), F.array().cast(_SPANS))
-    store.append(fresh.select("blob", F.array_union(done, names).alias("rules"),
-                              F.array_sort(F.concat(earlier, *parts)).alias("spans")).dropDuplicates(["blob"]))
-    kinds = F.array(*[F.lit(r.kind) for r in rules])
-    found = (store.read().filter(complete & (F.size("spans") > 0))
-             .select("blob", F.filter("spans", lambda s: F.array_contains(kinds, s["kind"])).alias("spans")))
+    done = F.coalesce("done", F.array().cast("array<string>"))
+    parts = [F.when(F.array_contains(done, r.name), F.array().cast(_SPANS)).otherwise(rule_spans(F.col("text"), r))
+             for r in rules]
+    store.append(fresh.select("blob", F.array_except(names, done).alias("rules"), F.concat(*parts).alias("spans"))
+                 .dropDuplicates(["blob"]))
+    kinds = F.create_map(*[F.lit(x) for r in rules for x in (r.name, r.kind)])
+    asked = F.transform(F.filter("spans", lambda s: F.array_contains(names, s["rule"])), lambda s: F.struct(
+        s["start"].alias("start"), F.array_position(names, s["rule"]).cast("int").alias("rank"), s["end"].alias("end"),
+        kinds[s["rule"]].alias("kind")))
+    # Versions scanned in different runs lie in different rows of the ledger.
+    found = (store.read().filter(F.size("spans") > 0).select("blob", asked.alias("spans")).groupBy("blob")
+             .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")))
+    none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     return (texts.select("path", "blob").join(found, "blob", "left")
-            .select(F.col("path").alias(path), F.lower(F.hex("blob")).alias("blob"),
-                    F.coalesce("spans", F.array().cast(_SPANS)).alias("spans")))
+            .select(F.col("path").alias(path), F.lower(F.hex("blob")).alias("blob"), F.coalesce("spans", none).alias("spans")))
 
 
 def secret_digests(found: DataFrame) -> DataFrame:

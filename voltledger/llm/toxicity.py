@@ -218,20 +218,25 @@ def _counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["gram", "n", "shorter"])
 
 
+def untrained() -> ToxicityModel:
+    """A model by which no text is toxic."""
+    return ToxicityModel(np.zeros(SEQUENCES, np.float32), np.zeros(BEGINNINGS, np.float32), np.array([-50.0] + [0.0] * FEATURES))
+
+
 def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Fits the models on labelled documents outside the held-out fold.
 
     ``labels`` gives ``doc_id`` and ``toxic`` (1 or 0); other values are ignored. Of each
     class at most ``SAMPLE_ROWS`` documents train the models and ``CHECK_ROWS`` others
-    calibrate the score, chosen by a hash of their ids. Without labels of both classes,
-    every text scores 0.
+    calibrate the score, chosen by a hash of their ids. Without labelled documents of both
+    classes, every text scores 0.
     """
     known = (labels.filter(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & (fold(F.col("doc_id")) != HELD_OUT_FOLD))
              .select("doc_id", F.col("toxic").cast("int").alias("toxic"), (fold(F.col("doc_id")) == 1).alias("check"))
              .distinct())
     shares = {(r["toxic"], r["check"]): r["n"] for r in known.groupBy("toxic", "check").agg(F.count("*").alias("n")).collect()}
     if {toxic for toxic, _ in shares} != {0, 1}:
-        return ToxicityModel(np.zeros(SEQUENCES, np.float32), np.zeros(BEGINNINGS, np.float32), np.array([-50.0] + [0.0] * FEATURES))
+        return untrained()
     order = F.xxhash64("doc_id")
     parts = [known.filter((F.col("toxic") == toxic) & (F.col("check") == check)).orderBy(order, "doc_id")
              .limit(CHECK_ROWS if check else SAMPLE_ROWS) for toxic in (0, 1) for check in (False, True)]
@@ -258,6 +263,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> ToxicityModel:
     if len(np.unique(toxic)) < 2:  # too few labels to calibrate apart
         checked = texts.select("text", "toxic").mapInArrow(measure, "toxic int, features array<double>").toArrow()
         toxic = checked.column("toxic").to_numpy()
+    if len(np.unique(toxic)) < 2:  # labels whose documents are not there
+        return untrained()
     # Each class weighs as it does among all labelled documents.
     whole = np.array([sum(n for (t, _), n in shares.items() if t == kind) for kind in (0, 1)])
     weight = (whole / np.maximum(np.bincount(toxic, minlength=2), 1) / whole.sum() * len(toxic))[toxic]
@@ -282,4 +289,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
                 [batch.column("doc_id").cast(id_type), batch.column("text"),
                  pa.array(model.score(model.features(batch.column("text"))))], ["doc_id", "text", "score"])
 
-    return kept.mapInArrow(run, f"doc_id {kept.schema['doc_id'].dataType.simpleString()}, text string, score double")
+    return kept.mapInArrow(run, kept.withColumn("score", F.lit(0.0)).schema)
