@@ -1,12 +1,15 @@
 """Cleans a corpus of documents for language-model training and turns it into token ids.
 
 Stages run one after the other, each over all documents that the one before kept. Every
-stage but the last returns the columns of ``documents``; the last returns token ids.
+stage but the last returns the columns of ``documents``; the last returns token ids. Each
+takes documents with null, empty or very long texts, repeated rows and ids, rows without an
+id and further columns of any name; an empty table stays empty. A null text is kept as one
+that is not toxic and repeats nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltledger.llm.byte_pairs import encode_texts
@@ -15,19 +18,24 @@ from voltledger.llm.jobs import read
 from voltledger.llm.near_copies import find_near_copies
 from voltledger.llm.repeated_lines import remove_repeated_lines
 from voltledger.llm.toxicity import fit_toxicity, score_toxicity
-from voltledger.session import new_run_dir
+from voltledger.session import new_run_dir, new_store_dir, temporary_runs
 from voltledger.sources.sinks import materialise
 
 
+def _columns(docs: DataFrame) -> list[Column]:
+    """The columns of ``docs``, whatever characters their names hold."""
+    return [F.col(f"`{c}`") for c in docs.columns]
+
+
 def _keyed(docs: DataFrame) -> DataFrame:
     """Rows for operators that return ``doc_id`` and ``text``: all other columns travel inside ``doc_id``."""
-    return docs.select(F.struct(*[c for c in docs.columns if c != "text"]).alias("doc_id"), "text")
+    return docs.select(F.struct(*_columns(docs.drop("text"))).alias("doc_id"), "text")
 
 
 def _restored(rows: DataFrame, docs: DataFrame) -> DataFrame:
     """The columns of ``docs`` from keyed rows, lengths counted anew."""
     rows = rows.select("doc_id.*", "text")
-    return _counted(rows).select(*docs.columns)
+    return _counted(rows).select(*_columns(docs))
 
 
 def _counted(rows: DataFrame) -> DataFrame:
@@ -45,13 +53,20 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages that earlier ones have; those that held nothing else go."""
     cleaned = remove_repeated_lines(docs)
-    return _counted(cleaned.filter("removed_words = 0 or text rlike '\\S'")).select(*docs.columns)
+    return _counted(cleaned.filter("removed_words = 0 or text rlike '\\S'")).select(*_columns(docs))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each class of near-copies; rows that share an id stay or go together."""
-    copies = find_near_copies(docs).filter("doc_id != class_id").select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """One document of each class of near-copies, exact copies included.
+
+    Rows are numbered and judged by their texts alone, so ids may repeat, be missing or be
+    of any type. Texts without words are copies of each other.
+    """
+    row = "row" + "_" * max(map(len, docs.columns))  # a name that no column has
+    numbered = materialise(docs.withColumn(row, F.monotonically_increasing_id()), new_run_dir(spark, "numbered"))
+    found = find_near_copies(numbered.select(F.col(row).alias("doc_id"), "text"))
+    copies = found.filter("doc_id != class_id").select(F.col("doc_id").alias(row))
+    return numbered.join(copies, row, "left_anti").select(*_columns(docs))
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -74,8 +89,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Applies all stages to ``documents``; each stage's result is stored before the next reads it."""
-    docs, folder = read(spark, sf_dir, "documents"), new_run_dir(spark, "corpus")
-    for number, (_, stage) in enumerate(STAGES):
-        docs = materialise(stage(spark, docs, sf_dir), f"{folder}/{number}")
+    """Applies all stages to ``documents``; each stage's result is stored before the next reads it.
+
+    Only the last result is kept.
+    """
+    docs, kept = read(spark, sf_dir, "documents"), new_store_dir(spark, "corpus")
+    with temporary_runs(spark):
+        for number, (_, stage) in enumerate(STAGES, 1):
+            path = kept if number == len(STAGES) else new_run_dir(spark, f"corpus-{number}")
+            docs = materialise(stage(spark, docs, sf_dir), path)
     return docs

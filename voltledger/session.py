@@ -95,7 +95,7 @@ def temporary_runs(spark: SparkSession) -> Iterator[None]:
         yield
     finally:
         _RUNS.reset(token)
-        jvm, conf = spark._jvm, spark._jsparkSession.sessionState().newHadoopConf()
+        conf = spark._jsparkSession.sessionState().newHadoopConf()
         for folder in made:
-            path = jvm.org.apache.hadoop.fs.Path(folder)
+            path = spark._jvm.org.apache.hadoop.fs.Path(folder)
             path.getFileSystem(conf).delete(path, True)
