@@ -24,7 +24,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from voltledger.session import new_run_dir
-from voltledger.sources.sinks import materialise
 
 SEGMENT_BYTES = 32 << 10  # of a response in one record
 CHUNK_BYTES = 4 << 10
@@ -111,10 +110,12 @@ def write_archives(pages: DataFrame, path: str, captured: datetime | None = None
     Repeated rows and rows without a page id each have a record; other columns are ignored.
     """
     date = (captured or datetime.now(timezone.utc)).strftime("%Y-%m-%dT%H:%M:%SZ")
-    # Stored, so that revisits refer to the ids that are written.
-    own = materialise(
-        pages.select(F.expr("uuid()").alias("record"), "page_id", "url", "html",
-                     F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest")), new_run_dir(pages.sparkSession, "pages"))
+    own = pages.select(F.expr("uuid()").alias("record"), "page_id", "url", "html",
+                       F.sha2(F.coalesce("html", F.lit("")), 256).alias("digest"))
+    # Stored, so that revisits refer to the ids that are written; as tightly as page texts allow.
+    copy = new_run_dir(pages.sparkSession, "pages")
+    own.write.option("compression", "zstd").parquet(copy)
+    own = pages.sparkSession.read.schema(own.schema).parquet(copy)
     place = F.struct(F.col("page_id").isNull().alias("unnamed"), "page_id", "record")
     repeated = (own.filter(F.octet_length("html") >= REVISIT_BYTES).groupBy("digest")
                 .agg(F.min(place).alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1").drop("n"))
