@@ -29,7 +29,7 @@ from voltledger.operators.pricing import STRATEGY_RULES, TIME_OF_USE
 from voltledger.operators.pricing import classify_tariffs as _classify
 from voltledger.operators.pricing import compute_vat as _compute_vat
 from voltledger.plans import ingest as _ingest
-from voltledger.plans import clients, corrections, forecasts, invoicing, pricing, receivables, reports
+from voltledger.plans import bills, clients, corrections, forecasts, invoicing, pricing, receivables, reports
 from voltledger.plans import sync as _sync
 from voltledger.session import new_run_dir, new_store_dir, temporary_runs
 from voltledger.sources import readers
@@ -263,6 +263,13 @@ def _price(t: Tables, requests: DataFrame, invoices: DataFrame, profile: invoici
         profile=profile, **kw)
 
 
+def _details(t: Tables, requests: DataFrame, profile: invoicing.Profile, **kw) -> DataFrame:
+    """The figures behind the bill of each request, whether or not it was invoiced before."""
+    return invoicing.price_details(
+        requests, contracts=t.contracts, holders=t.holders, tariffs=t.tariffs, invoices=None, readings=t.readings,
+        spot_prices=_parse_spot(t.spot_quotes), profile=profile, check_invoiced=False, **kw)
+
+
 @dataclass(frozen=True)
 class BillingRun:
     """What one billing job decided and what it stored."""
@@ -456,9 +463,7 @@ def tariff_margin_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
     t = _t(spark, tables_dir)
     monthly = usage.monthly_consumption(t.readings)
     rules = replace(invoicing.STRATEGY, require_active=False)
-    return reports.tariff_margin_by_month(invoicing.price_details(
-        monthly.withColumnRenamed("month", "billing_period"), contracts=t.contracts, holders=t.holders, tariffs=t.tariffs,
-        invoices=None, readings=None, spot_prices=_parse_spot(t.spot_quotes), profile=rules, check_invoiced=False, usage=monthly))
+    return reports.tariff_margin_by_month(_details(t, monthly.withColumnRenamed("month", "billing_period"), rules, usage=monthly))
 
 
 def merge_repeated_clients(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
@@ -484,6 +489,39 @@ def forecast_monthly_demand(spark: SparkSession, tables_dir: str, period: str =
     return forecast
 
 
+def client_account_statements(spark: SparkSession, tables_dir: str) -> DataFrame:
+    t = _t(spark, tables_dir)
+    return receivables.account_statements(t.invoices, t.payments, t.contracts)
+
+
+def itemised_bills(spark: SparkSession, tables_dir: str, as_of: datetime = BILLING_AS_OF, store: InvoiceStore | None = None,
+                   store_dir: str | None = None) -> DataFrame:
+    """Bills last month's usage and itemises each new invoice; the mails to clients are written to ``store_dir``."""
+    t = _t(spark, tables_dir)
+    drafts = run_monthly_billing(spark, tables_dir, as_of, store).filter(F.col("status") == "draft")
+    priced = _details(t, drafts, invoicing.STRATEGY, periods=[previous_period(as_of)])
+    itemised = materialise(bills.itemise(priced, t.holders), f"{new_run_dir(spark, 'bills')}/items")
+    bills.bill_documents(itemised).write.json(store_dir or new_store_dir(spark, "bill-mails"))
+    return itemised
+
+
+def compare_billing_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Contract-months whose bill changes between the legacy and the current rules."""
+    t = _t(spark, tables_dir)
+    monthly = materialise(usage.monthly_consumption(t.readings), f"{new_run_dir(spark, 'compare')}/usage")
+    return bills.changed_bills(*[_price(t, monthly.withColumnRenamed("month", "billing_period"), t.invoices, rules, usage=monthly,
+                                        check_invoiced=False) for rules in (invoicing.LEGACY, invoicing.STRATEGY)])
+
+
+def cheapest_tariffs(spark: SparkSession, tables_dir: str, last: str = BILLING_PERIOD, months: int = 12) -> DataFrame:
+    """The tariff that would have been cheapest for each active contract over the ``months`` up to ``last``."""
+    t = _t(spark, tables_dir)
+    year, month = int(last[:4]), int(last[5:])
+    first = divmod(year * 12 + month - months, 12)
+    monthly = usage.usage_in_periods(t.readings, periods_between(f"{first[0]:04d}-{first[1] + 1:02d}", last))
+    return bills.cheapest_tariffs(t.contracts, t.holders, t.tariffs, monthly, _parse_spot(t.spot_quotes))
+
+
 # --- regulator sync --------------------------------------------------------------------
 
 

@@ -177,8 +177,9 @@ def price_details(
 ) -> DataFrame:
     """What :func:`price_requests` computes, with the figures behind each amount.
 
-    Columns: contract_id, billing_period, code (of the tariff), usage, avg_price (the
-    month's spot price), net_amount (exact, before VAT), total_amount and reject_reason.
+    Columns: contract_id, billing_period, client_id, the tariff's code, price_per_kwh and
+    fixed_monthly, usage, avg_price (the month's spot price), net_amount (exact, before VAT),
+    total_amount and reject_reason.
     """
     pairs = requests.select(*PAIR).distinct()
     if usage is None:
@@ -220,7 +221,7 @@ def price_details(
     total = to_cents(with_vat(net, vat_rate(F.col("country")))) if profile.add_vat else to_cents(net)
     df = df.withColumn("_total", total)
     reason = _reason(profile, is_valid_period(F.col("billing_period")), check_invoiced)
-    return df.select(*PAIR, "code", "usage", "avg_price", net.alias("net_amount"), F.col("_total").alias("total_amount"),
+    return df.select(*PAIR, "client_id", "code", "price_per_kwh", "fixed_monthly", "usage", "avg_price", net.alias("net_amount"), F.col("_total").alias("total_amount"),
                      reason.alias("reject_reason"))
 
 

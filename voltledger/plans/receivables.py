@@ -161,3 +161,30 @@ def payment_delays(invoices: DataFrame, payments: DataFrame, contracts: DataFram
         F.count("days").alias("settled"), F.count_if(F.col("days").isNull()).alias("unsettled"),
         F.avg("days").alias("avg_days"), F.percentile("days", 0.5).alias("median_days"),
         F.expr("percentile_disc(0.9) within group (order by days)").cast("int").alias("p90_days"))
+
+
+def account_statements(invoices: DataFrame, payments: DataFrame, contracts: DataFrame) -> DataFrame:
+    """Every received invoice and its payments in order of time, with what the client owes after each.
+
+    A client may have any number of entries: they are summed month by month first, so that
+    only the entries of one month have to be put in order together.
+    """
+    c = contracts.select(F.col("id").alias("contract_id"), "client_id")
+    billed = invoices.filter(F.col("status").isin(*BILLED)).join(c, "contract_id")
+    charged = billed.select("client_id", F.col("issued_at").alias("entry_time"), F.lit("invoice").alias("entry_type"),
+                            F.col("id").alias("entry_id"), F.col("total_amount").cast("decimal(11,2)").alias("amount"))
+    paid = counted_payments(payments).join(billed.select(F.col("id").alias("invoice_id"), "client_id"), "invoice_id").select(
+        "client_id", F.col("paid_at").alias("entry_time"), F.lit("payment").alias("entry_type"), F.col("id").alias("entry_id"),
+        (-F.col("amount")).cast("decimal(11,2)").alias("amount"))
+    entries = charged.unionByName(paid).filter(F.col("entry_time").isNotNull() & F.col("amount").isNotNull()).withColumn(
+        "month", F.trunc("entry_time", "month"))
+    months = entries.groupBy("client_id", "month").agg(F.sum("amount").alias("sum"))
+    earlier = Window.partitionBy("client_id").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    before = months.select(F.col("client_id").alias("_client"), F.col("month").alias("_month"),
+                           F.coalesce(F.sum("sum").over(earlier), F.lit(0)).alias("before"))
+    so_far = Window.partitionBy("client_id", "month").orderBy("entry_time", "entry_type", "entry_id").rowsBetween(
+        Window.unboundedPreceding, Window.currentRow)
+    same = F.col("client_id").eqNullSafe(F.col("_client")) & (F.col("month") == F.col("_month"))
+    return entries.withColumn("running", F.sum("amount").over(so_far)).join(before, same).select(
+        "client_id", "entry_time", "entry_type", "entry_id", "amount",
+        (F.col("before") + F.col("running")).cast("decimal(22,2)").alias("balance"))
