@@ -75,3 +75,47 @@ def test_statements(spark, tmp_path):
     assert [(r.client_id, r.entry_type, r.entry_id, r.amount, r.balance) for r in rows] == [
         (7, "payment", 3, D(-100), D(-100)), (7, "invoice", 1, D(100), D(0)), (7, "invoice", 6, D(1), D(1)), (7, "payment", 1, D(-40), D(-39)),
         (7, "invoice", 2, D(100), D(61)), (7, "payment", 4, D(100), D(161)), (7, "payment", 2, D(-60), D(101)), (8, "payment", 5, D(-5), D(-5))]
+
+
+def test_ended_contracts_are_billed_once(spark, tmp_path):
+    from voltledger.sources.sinks import InvoiceStore
+
+    folder, store = str(tmp_path / "t"), InvoiceStore(spark, str(tmp_path / "store"))
+
+    def ended(id, day=dt.date(2026, 2, 10), tariff_id=1, status="cancelled"):
+        return contract(id, 1, tariff_id, status, end_date=day)
+
+    def sent(id, contract_id, period, status, amount):
+        return invoice(id, contract_id, period, status, amount) | {"issued_at": dt.datetime(2026, 3, 1)}
+
+    write_tables(
+        spark, folder, holders=[holder(1, "ES")], tariffs=[tariff(1, "FIX_A", "1", "0"), tariff(2, "OTHER", "1", "0")],
+        contracts=[ended(1), ended(2, tariff_id=2), ended(3), ended(4, dt.date(2026, 3, 15)), ended(5, status="active"), ended(6, None)],
+        meter_readings=[reading(1, 1, dt.date(2026, 1, 5), "100"), reading(2, 1, FEBRUARY, "10"), reading(2, 1, FEBRUARY, "10"),
+                        reading(3, 1, dt.date(2026, 2, 11), "999"), reading(4, 1, dt.date(2025, 12, 1), "50"), reading(5, 2, FEBRUARY, "10"),
+                        reading(6, 3, FEBRUARY, None), reading(7, 5, FEBRUARY, "10")],
+        invoices=[sent(1, 1, "2025-12", "issued", "60.50"), sent(2, 3, "2026-01", "paid", "20.00"), sent(3, 3, "2025-12", "draft", "5.00"),
+                  sent(4, 3, "2025-12", "draft", "7.00")],
+        payments=[{"id": 1, "invoice_id": 1, "paid_at": dt.datetime(2026, 3, 2), "amount": D("60.00"), "method": None},
+                  {"id": 2, "invoice_id": 2, "paid_at": dt.datetime(2026, 3, 2), "amount": D("50.00"), "method": None}])
+    first = {r.contract_id: tuple(r)[1:] for r in jobs.settle_ended_contracts(spark, folder, store=store).collect()}
+    assert first == {1: (2, 0, D("133.10"), D("0.50"), D("133.60")), 2: (0, 1, D(0), D(0), D(0)), 3: (0, 0, D(0), D("-25.00"), D("-25.00"))}
+    again = {r.contract_id: tuple(r)[1:] for r in jobs.settle_ended_contracts(spark, folder, store=store).collect()}
+    assert again[1] == (0, 0, D(0), D("133.60"), D("133.60")) and store.read().count() == 2
+
+
+def test_loading_accepted_rows_again_rejects_nothing(spark, tmp_path):
+    folder = str(tmp_path / "t")
+    write_tables(
+        spark, folder, holders=[holder(1, "ES", fiscal_id="A"), holder(2, "ES", fiscal_id="A"), holder(3, "ESP", fiscal_id="B"), holder(4, "ES", fiscal_id="B")],
+        tariffs=[tariff(1, "FIX", "1", "0"), tariff(2, "FIX", "1", None)],
+        contracts=[contract(1, 1, 1), contract(2, 2, 1), contract(3, 4, 2), contract(4, 4, 1, "Active"), contract(5, 4, 1)],
+        meter_readings=[reading(1, 1, FEBRUARY, "1"), reading(1, 1, FEBRUARY, "1"), reading(2, 2, FEBRUARY, "1"), reading(3, 77, FEBRUARY, "1"), reading(4, 5, None, "1")],
+        invoices=[invoice(1, 2, "2026-01"), invoice(2, 1, "2026-01", "PAID"), invoice(3, 1, "2026-01"), invoice(4, 1, "2026-01")])
+    got = {(r.table_name, r.row_id): r.reason for r in jobs.load_constrained_tables(spark, folder, store_dir=str(tmp_path / "out")).collect()}
+    assert got == {("holders", 2): "REPEATED", ("holders", 3): "LENGTH", ("tariffs", 2): "NULL", ("contracts", 2): "PARENT", ("contracts", 3): "PARENT",
+                   ("contracts", 4): "DOMAIN", ("meter_readings", 2): "PARENT", ("meter_readings", 3): "PARENT", ("meter_readings", 4): "NULL",
+                   ("invoices", 1): "PARENT", ("invoices", 2): "DOMAIN", ("invoices", 4): "REPEATED"}
+    tables = {name: spark.read.parquet(f"{tmp_path}/out/accepted/{name}") for name in jobs.loading.LOAD_ORDER}
+    assert tables["meter_readings"].count() == 1
+    assert jobs.loading.load_constrained_tables(tables, str(tmp_path / "again")).count() == 0

@@ -29,7 +29,7 @@ from voltledger.operators.pricing import STRATEGY_RULES, TIME_OF_USE
 from voltledger.operators.pricing import classify_tariffs as _classify
 from voltledger.operators.pricing import compute_vat as _compute_vat
 from voltledger.plans import ingest as _ingest
-from voltledger.plans import bills, clients, corrections, forecasts, invoicing, pricing, receivables, reports
+from voltledger.plans import bills, clients, corrections, forecasts, invoicing, loading, pricing, receivables, reports
 from voltledger.plans import sync as _sync
 from voltledger.session import new_run_dir, new_store_dir, temporary_runs
 from voltledger.sources import readers
@@ -522,6 +522,26 @@ def cheapest_tariffs(spark: SparkSession, tables_dir: str, last: str = BILLING_P
     return bills.cheapest_tariffs(t.contracts, t.holders, t.tariffs, monthly, _parse_spot(t.spot_quotes))
 
 
+def settle_ended_contracts(spark: SparkSession, tables_dir: str, as_of: datetime = BILLING_AS_OF,
+                           store: InvoiceStore | None = None) -> DataFrame:
+    """Bills what ended contracts used and were never invoiced for, and states what each client owes.
+
+    The final bills go to the invoice store as drafts, where a rerun finds them.
+    """
+    t = _t(spark, tables_dir)
+    run, store = new_run_dir(spark, "ended"), store or InvoiceStore(spark, new_store_dir(spark, "invoices"))
+    invoices = store.current(t.invoices)
+    ended = materialise(receivables.ended_contracts(t.contracts, as_of), f"{run}/contracts")
+    monthly = materialise(receivables.uninvoiced_usage(ended, t.readings, invoices), f"{run}/usage")
+    rules = replace(invoicing.STRATEGY, require_active=False)
+    final = materialise(_price(t, monthly.withColumnRenamed("month", "billing_period"), invoices, rules, usage=monthly,
+                               check_invoiced=False), f"{run}/bills")
+    owed = receivables.open_amounts(invoices, t.payments, t.contracts, t.holders, as_of)
+    statements = materialise(receivables.final_statements(ended, final, owed), f"{run}/statements")
+    _append(final, store.with_base(t.invoices), store, as_of)
+    return statements
+
+
 # --- regulator sync --------------------------------------------------------------------
 
 
@@ -702,6 +722,13 @@ def ingest_meter_readings(spark: SparkSession, tables_dir: str, store_dir: str |
     return _ingest.ingest_meter_readings(t.meter_readings, t.contracts, store, quarantine, f"{run}/staging")
 
 
+def load_constrained_tables(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
+    """Writes the rows that keep every constraint, and the others with the reason; returns the rejections."""
+    t = _t(spark, tables_dir)
+    tables = {name: getattr(t, name) for name in loading.LOAD_ORDER}
+    return loading.load_constrained_tables(tables, store_dir or new_store_dir(spark, "tables"))
+
+
 # --- streams ---------------------------------------------------------------------------
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from voltledger.session import new_run_dir
@@ -57,6 +57,12 @@ def _length_rules(table: str) -> list:
             for c, n in MAX_LENGTHS.get(table, {}).items()]
 
 
+def row_fault(table: str) -> Column:
+    """The first kind of row-local rule that a row breaks: 'NULL', 'DOMAIN' or 'LENGTH'; else null."""
+    kinds = (("NULL", _not_null_rules), ("DOMAIN", _domain_rules), ("LENGTH", _length_rules))
+    return F.coalesce(*[F.when(rule.isNotNull(), F.lit(kind)) for kind, rules in kinds for rule in rules(table)])
+
+
 def _row_checks(tables: Mapping[str, DataFrame], *rule_sets) -> DataFrame:
     """Findings of rules that look at one row at a time: one pass over each table."""
     frames = []

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from voltledger.functions.tariffs import strategy_family
 from voltledger.functions.time import is_valid_period, wall_clock
+from voltledger.operators.usage import monthly_consumption
 from voltledger.sources.schemas import MONEY_SUM
 from voltledger.sources.sinks import InvoiceStore, materialise
 
@@ -188,3 +189,37 @@ def account_statements(invoices: DataFrame, payments: DataFrame, contracts: Data
     return entries.withColumn("running", F.sum("amount").over(so_far)).join(before, same).select(
         "client_id", "entry_time", "entry_type", "entry_id", "amount",
         (F.col("before") + F.col("running")).cast("decimal(22,2)").alias("balance"))
+
+
+def ended_contracts(contracts: DataFrame, as_of: datetime) -> DataFrame:
+    """Cancelled contracts whose end date has passed."""
+    return contracts.filter((F.col("status") == "cancelled") & (F.col("end_date") < F.lit(as_of.date()))).select(
+        F.col("id").alias("contract_id"), "end_date")
+
+
+def uninvoiced_usage(ended: DataFrame, readings: DataFrame, invoices: DataFrame) -> DataFrame:
+    """kWh per month up to each contract's end that no invoice covers."""
+    last = readings.join(ended, "contract_id").filter(F.col("reading_date") <= F.col("end_date"))
+    billed = invoices.select("contract_id", F.col("billing_period").alias("month"))
+    return monthly_consumption(last).join(billed, ["contract_id", "month"], "left_anti")
+
+
+def open_amounts(invoices: DataFrame, payments: DataFrame, contracts: DataFrame, holders: DataFrame, as_of: datetime) -> DataFrame:
+    """What each contract still owes: open amounts of received invoices and totals of drafts about to be issued."""
+    received = invoices.filter(F.col("status").isin(*BILLED))
+    balances = invoice_balances(received, counted_payments(payments), as_of).join(invoices.select("id", "contract_id"), "id")
+    drafts = decide_drafts(invoices, contracts, holders, as_of).filter(F.col("hold_reason").isNull())
+    return balances.select("contract_id", "open_amount").unionByName(
+        drafts.select("contract_id", F.col("total_amount").cast("decimal(21,2)").alias("open_amount"))).groupBy("contract_id").agg(
+        F.sum("open_amount").alias("open_amount"))
+
+
+def final_statements(ended: DataFrame, bills: DataFrame, open_by_contract: DataFrame) -> DataFrame:
+    """What the client of each ended contract owes (positive) or gets back."""
+    billed = bills.groupBy("contract_id").agg(
+        F.count("status").alias("billed_months"), F.count("reject_reason").alias("rejected_months"), F.sum("total_amount").alias("final"))
+    final, still_open = (F.coalesce(c, F.lit(0)).cast("decimal(22,2)") for c in ("final", "open_amount"))
+    return ended.join(billed, "contract_id", "left").join(open_by_contract, "contract_id", "left").select(
+        "contract_id", F.coalesce("billed_months", F.lit(0)).alias("billed_months"),
+        F.coalesce("rejected_months", F.lit(0)).alias("rejected_months"), final.alias("final_amount"), still_open.alias("open_amount"),
+        (final + still_open).cast("decimal(23,2)").alias("balance"))
