@@ -1,9 +1,8 @@
 """Near-copies of documents: pairs whose five-word shingles overlap by at least 0.8 (Jaccard).
 
-Texts with equal shingles are collapsed first. Each remaining text gets a MinHash
-signature for every tree of an LSH forest. A tree sorts the signatures as a prefix trie;
-texts under one node are candidates. Starting from whole signatures, the matched prefix
-is shortened until the forest finds a pair at the threshold with the wanted recall.
+Texts with equal shingles are collapsed first. Each remaining text gets a short MinHash
+signature in every one of ``TREES`` bands; texts that agree in a whole band are candidates.
+The length of the signatures follows from the threshold and the wanted recall.
 Candidates are then compared by their whole shingle sets, in cells of bounded size.
 """
 

@@ -14,7 +14,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from voltledger.sources.sinks import Store
+from voltledger.session import new_run_dir
+from voltledger.sources.sinks import Store, materialise
 
 
 @dataclass(frozen=True)
@@ -99,9 +100,11 @@ def scan_secrets(versions: DataFrame, store: Store, rules: Sequence[SecretRule]
     asked = F.transform(F.filter("spans", lambda s: F.array_contains(names, s["rule"])), lambda s: F.struct(
         s["start"].alias("start"), F.array_position(names, s["rule"]).cast("int").alias("rank"), s["end"].alias("end"),
         kinds[s["rule"]].alias("kind")))
-    # Versions scanned in different runs lie in different rows of the ledger.
+    # Versions scanned in different runs lie in different rows of the ledger. Stored, so that
+    # Spark can split the join where very many paths hold one blob.
     found = (store.read().filter(F.size("spans") > 0).select("blob", asked.alias("spans")).groupBy("blob")
              .agg(F.array_sort(F.array_distinct(F.flatten(F.collect_list("spans")))).alias("spans")))
+    found = materialise(found, new_run_dir(versions.sparkSession, "findings"))
     none = F.array().cast("array<struct<start:int,rank:int,end:int,kind:string>>")
     return (texts.select("path", "blob").join(found, "blob", "left")
             .select(F.col("path").alias(path), F.lower(F.hex("blob")).alias("blob"), F.coalesce("spans", none).alias("spans")))
