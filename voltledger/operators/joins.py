@@ -2,7 +2,7 @@
 
 Holders, contracts, invoices and readings all grow with the business, so they are
 joined by shuffle (AQE splits skewed partitions, e.g. a holder with very many
-contracts); only tariffs and monthly spot prices are broadcast, behind a row check.
+contracts); only tariffs and monthly spot prices are broadcast, where Spark's size estimate allows.
 Usage is always aggregated before it meets a dimension.
 """
 
