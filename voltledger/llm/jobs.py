@@ -57,7 +57,7 @@ def near_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 def document_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How well a model of the whole corpus predicts each of its documents."""
     documents = read(spark, tables_dir, "documents")
-    return score_likelihood(documents, fit_language_model(documents))
+    return score_likelihood(documents, fit_language_model(documents), fitted=True)
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
