@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 
 from tests.llm.support import WORDS, documents, sentence, table
-from voltledger.llm import jobs
+from voltledger.llm import jobs, language_model
 from voltledger.llm.language_model import fit_language_model, score_likelihood
 from voltledger.llm.toxicity import fit_toxicity, score_toxicity
 from voltledger.llm.words import split_words, text_buffer
@@ -93,3 +93,40 @@ def test_repeated_documents_score_higher(spark):
     once, twice = [mean[i] for i in range(20, 200)], [mean[i] for i in range(20)]
     assert np.mean(np.array(twice) > np.quantile(once, 0.95)) > 0.8
     assert all(np.isclose(mean[i], mean[i + 1000]) for i in range(20))
+
+
+def test_all_repeated_surroundings_count(spark, monkeypatch):
+    monkeypatch.setattr(language_model, "PLACES", 500)  # several groups
+    monkeypatch.setattr(language_model, "COMMON", 4)  # most words have to be looked up
+    rng = random.Random(10)
+    docs = [(i, " ".join(f"{rng.choice(WORDS)}{rng.randrange(9)}" for _ in range(5))) for i in range(400)]
+    docs += [(i + 1000, t) for i, t in docs[:200]]
+    docs += [(i + 2000, " ".join([*t.split()[:2], "moss", *t.split()[3:]])) for i, t in docs[:100]]
+    columns = table(spark, docs)
+    model = fit_language_model(columns)
+    alone, together = ({r["doc_id"]: r["log_likelihood"] for r in score_likelihood(columns, model, fitted=f).collect()}
+                       for f in (False, True))
+
+    def places(text):
+        words = ["", "", *text.split(), "", ""]
+        return [((*words[i - 2:i], *words[i + 1:i + 3]), words[i]) for i in range(2, len(words) - 2)]
+
+    vocabulary, counts = model.vocabulary, Counter(w for _, t in docs for w in plain_words(t))
+
+    def guesses(text):
+        """The network's probability of each word."""
+        words = np.array(plain_words(text), np.uint64)
+        kinds, logs, rare = vocabulary.classes(words)
+        seen = language_model.neighbours(kinds, np.array([0, len(kinds)]), vocabulary.size)
+        _, weights, total = language_model._forward(model.net, seen, np.empty((len(kinds), vocabulary.size), np.float32))
+        shares = [(counts[w] + 0.5) / vocabulary.masses[k - vocabulary.own] if r else np.exp(log)
+                  for w, k, log, r in zip(words.tolist(), kinds.astype(int), logs, rare, strict=True)]
+        return shares * weights[np.arange(len(kinds)), kinds] / total
+
+    both = Counter(p for _, t in docs for p in places(t))
+    around = Counter(a for _, t in docs for a, _ in places(t))
+    for i, text in docs:
+        own = guesses(text)
+        chances = [(both[a, w] - 1 + p) / around[a] if around[a] > 1 else p for (a, w), p in zip(places(text), own, strict=True)]
+        assert np.isclose(alone[i], np.log(own).sum(), rtol=1e-4)
+        assert np.isclose(together[i], np.log(chances).sum(), rtol=1e-4)
